@@ -48,6 +48,12 @@ def run_clock(now: str | _dt.datetime | None = None) -> str:
     return now.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
 
 
+_last_id = [0]
+
+
 def new_execution_id() -> str:
-    """A numeric-text run id that grows with time (never used for ordering)."""
-    return str(int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000))
+    """A numeric-text run id, unique within the process (never used for
+    ordering)."""
+    n = max(int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000), _last_id[0] + 1)
+    _last_id[0] = n
+    return str(n)

@@ -74,22 +74,25 @@ def jobs_per_workspace(gold: DataFrame) -> DataFrame:
     return gold.groupBy("id_workspace", "nome_workspace").agg(F.count(F.lit(1)).alias("total_jobs"))
 
 
-RANK_ORDER = [
-    F.col("total_jobs").desc(),
-    F.col("id_workspace").asc_nulls_last(),
-    F.col("nome_workspace").asc_nulls_last(),
-]
+def rank_order() -> list[Column]:
+    """Job count descending, then workspace id and name ascending (byte
+    order), nulls last."""
+    return [
+        F.col("total_jobs").desc(),
+        F.col("id_workspace").asc_nulls_last(),
+        F.col("nome_workspace").asc_nulls_last(),
+    ]
 
 
 def rank_workspaces(gold: DataFrame) -> DataFrame:
     """Every workspace group ranked by job count, ties by id then name."""
-    ranked = global_row_number(jobs_per_workspace(gold), RANK_ORDER, name="rank")
+    ranked = global_row_number(jobs_per_workspace(gold), rank_order(), name="rank")
     return ranked.select("id_workspace", "nome_workspace", "total_jobs", F.col("rank").cast("int"))
 
 
 def top_workspaces(gold: DataFrame, k: int = 5) -> DataFrame:
     """The first k groups of the ranking."""
-    top = top_rows(jobs_per_workspace(gold), RANK_ORDER, k, name="rank")
+    top = top_rows(jobs_per_workspace(gold), rank_order(), k, name="rank")
     return top.select(F.col("rank").cast("int"), "id_workspace", "nome_workspace", "total_jobs")
 
 

@@ -14,7 +14,11 @@ from jobflow import schemas
 from jobflow.functions import jobs as J
 from jobflow.functions import timestamps as TS
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00, the value of a missing source time."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_bronze(bronze: DataFrame, failfast: bool = False) -> DataFrame:
@@ -37,8 +41,8 @@ def _checked_time(text: Column, parts: Column, what: str, key: Column) -> tuple[
     err = F.raise_error(
         F.concat(F.lit(f"unparsable {what} in bronze payload of id "), F.coalesce(key, F.lit("null")), F.lit(": "), text)
     )
-    ms = F.when(text.isNull(), EPOCH).when(bad, err).otherwise(TS.instant_ms_from(parts))
-    secs = F.when(text.isNull(), EPOCH).when(bad, err).otherwise(TS.instant_seconds_from(parts))
+    ms = F.when(text.isNull(), epoch()).when(bad, err).otherwise(TS.instant_ms_from(parts))
+    secs = F.when(text.isNull(), epoch()).when(bad, err).otherwise(TS.instant_seconds_from(parts))
     return ms, secs
 
 

@@ -64,3 +64,39 @@ def top_rows(df: DataFrame, order: list[Column], k: int, name: str = "rank") ->
     k rows reach the final task."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def row_number_within(
+    df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys``
+    group in ``order``, without putting a group in one task.
+
+    Rows are range-partitioned on (keys, order), so a hot group spans many
+    partitions.  Per (partition, group) a count and the first row's id give
+    each piece's offset inside its group (a running sum over at most one row
+    per partition per group), joined back on (partition, group), where a hot
+    group is already split.  Null keys form groups of their own.
+    """
+    n = _partitions(df, partitions)
+    shared_dir(df.sparkSession)
+    full = [F.col(k).asc_nulls_first() for k in keys] + order
+    tagged = (
+        df.repartitionByRange(n, *full)
+        .sortWithinPartitions(*full)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pieces = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_pid", *keys, "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    o = offsets.select("_pid", "_m0", "_off", *[F.col(k).alias(f"_o_{k}") for k in keys])
+    cond = [tagged["_pid"] == o["_pid"]] + [tagged[k].eqNullSafe(o[f"_o_{k}"]) for k in keys]
+    return (
+        tagged.join(o, cond)
+        .withColumn(name, F.col("_off") + (F.col("_mid") - F.col("_m0")) + F.lit(1))
+        .drop("_mid", "_m0", "_off", *[f"_o_{k}" for k in keys])
+        .drop(tagged["_pid"])
+        .drop(o["_pid"])
+    )

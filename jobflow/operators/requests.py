@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.ids import canonical_uuid
 from jobflow.functions.timestamps import given, iso_struct, relabel_from
+from jobflow.operators.ranking import row_number_within
 
 PAGE_SIZES = (5, 10, 20)
 
@@ -174,22 +175,47 @@ def answer_search_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
 def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     """The requested page of every valid request's matches in job-id order.
 
-    Matches are joined on the request's level key (workspace and status when
-    given) and filtered by date; positions come from a window per request cut
-    at the last row of the requested page.
+    Undated requests: gold rows are numbered in id order within each filter
+    key (skew-safe, see ``row_number_within``), and each request looks up
+    only its page's positions, so no request is paired with a key's rows.
+    Dated requests: matches are joined on the filter key and each creation
+    day of the request's range, then numbered per request and cut at the
+    page's last position.
     """
     req = _request_level(valid_requests(requests)).select(
         "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
     )
-    pts = gold.select(
-        "id_enriquecimento", "data_criacao", F.explode(_level_keys(F.col("id_workspace"), F.col("status_processamento"))).alias("k")
-    ).select("id_enriquecimento", "data_criacao", "k.*")
-    cond = [req[c].eqNullSafe(pts[c]) for c in _KEY]
-    m = req.join(pts, cond).where(
-        ~F.col("dated") | F.col("data_criacao").between(F.col("start_ts"), F.col("end_ts"))
+    first = (F.col("page_index") - 1) * F.col("page_size") + 1
+    last = F.col("page_index") * F.col("page_size")
+    pts = _gold_rows(gold)
+
+    numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
+    und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))
+    n = numbered.select(*[F.col(c).alias(f"_n{c}") for c in _KEY], F.col("_rk").alias("_nrk"), "id_enriquecimento")
+    cond = [und[c].eqNullSafe(n[f"_n{c}"]) for c in _KEY] + [und["_rk"] == n["_nrk"]]
+    a = und.join(n, cond).select("request_id", F.col("_rk").cast("long").alias("position"), "id_enriquecimento")
+
+    dreq = req.where(F.col("dated") & (F.col("start_ts") <= F.col("end_ts"))).withColumn(
+        "day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts")))
     )
+    dpts = pts.where(F.col("data_criacao").isNotNull()).withColumn("day", F.to_date("data_criacao"))
+    dcond = [dreq[c].eqNullSafe(dpts[c]) for c in _KEY] + [dreq["day"] == dpts["day"]]
+    m = dreq.join(dpts, dcond).where(F.col("data_criacao").between(F.col("start_ts"), F.col("end_ts")))
     w = Window.partitionBy("request_id").orderBy("id_enriquecimento")
-    ranked = m.withColumn("position", F.row_number().over(w).cast("long"))
-    lo = (F.col("page_index") - 1) * F.col("page_size") + 1
-    hi = F.col("page_index") * F.col("page_size")
-    return ranked.where(F.col("position").between(lo, hi)).select("request_id", "position", "id_enriquecimento")
+    ranked = m.select("request_id", "id_enriquecimento", "page_size", "page_index").withColumn(
+        "position", F.row_number().over(w).cast("long")
+    )
+    d = ranked.where(F.col("position").between(first, last)).select("request_id", "position", "id_enriquecimento")
+    return a.unionByName(d)
+
+
+def _gold_rows(gold: DataFrame) -> DataFrame:
+    """Each gold row once per filter level it can match."""
+    x = gold.select(
+        "id_enriquecimento", "data_criacao",
+        F.explode(_level_keys(F.col("id_workspace"), F.col("status_processamento"))).alias("k"),
+    ).select("id_enriquecimento", "data_criacao", "k.*")
+    keep = F.when(F.col("_lvl") == 0, F.col("_kw").isNotNull() & F.col("_ks").isNotNull()).when(
+        F.col("_lvl") == 1, F.col("_kw").isNotNull()
+    ).when(F.col("_lvl") == 2, F.col("_ks").isNotNull()).otherwise(F.lit(True))
+    return x.where(keep)

@@ -48,3 +48,22 @@ def test_every_id_on_exactly_one_page(spark):
     placed = P.assign_pages(jobs(spark, 250), 100).collect()
     assert sorted((r["page"], r["position"]) for r in placed)[-1] == (3, 50)
     assert len({r["id"] for r in placed}) == 250
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_row_number_within_groups_with_a_hot_key(spark, parts):
+    from jobflow.operators.ranking import row_number_within
+
+    # One hot group holding most rows, a null group, and small groups.
+    df = spark.range(0, 600).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).when(F.col("id") % 10 == 7, F.lit(None)).otherwise(
+            (F.col("id") % 13).cast("string")
+        ).alias("g"),
+        F.sha2(F.col("id").cast("string"), 256).alias("k"),
+    )
+    got = row_number_within(df, ["g"], [F.col("k")], name="r", partitions=parts).collect()
+    groups = {}
+    for x in got:
+        groups.setdefault(x["g"], []).append((x["k"], x["r"]))
+    for g, rows in groups.items():
+        assert [r for _, r in sorted(rows)] == list(range(1, len(rows) + 1)), g

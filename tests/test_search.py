@@ -102,8 +102,9 @@ def test_answers_equal_brute_force(spark, data_dir, sub):
     assert got == expected
 
 
-def test_request_pages_are_the_requested_slice(spark, data_dir):
-    d = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("sub", ["sf0.001", "sf0.01"])
+def test_request_pages_are_the_requested_slice(spark, data_dir, sub):
+    d = os.path.join(data_dir, sub)
     req = read_input(spark, d, "search_requests")
     gold = read_input(spark, d, "gold_jobs")
     norm = {r["request_id"]: r for r in R.normalize_requests(req).collect() if r["reason"] is None}

@@ -1,7 +1,7 @@
 """Business rules that turn a source job into its gold form.
 
 Matching is exact and case-sensitive; a null or unknown value falls into
-the last branch, as the upstream rules do.
+the last branch.
 """
 
 from pyspark.sql import Column

@@ -209,7 +209,7 @@ def dashboard_snapshot(gold: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (standard SQL over a table named gold_jobs), used by the tests
+# Expected-result SQL (standard SQL over a table named gold_jobs), used by the tests
 # to check the DataFrame queries against an independent engine.
 OVERVIEW_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_jobs,

@@ -98,7 +98,7 @@ def run_outcomes_per_day(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over a table named run_events, used by the tests.
+# Expected-result SQL over a table named run_events, used by the tests.
 _FOLD_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_events WHERE run_kind = '{kind}'),
 r AS (SELECT execution_id,

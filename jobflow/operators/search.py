@@ -118,7 +118,7 @@ def _w(order):
     return Window.orderBy(*order)
 
 
-# Reference SQL over a table named gold_jobs, used by the tests.
+# Expected-result SQL over a table named gold_jobs, used by the tests.
 FILTER_STATUS_SQL = "SELECT * FROM gold_jobs WHERE status_processamento = 'CONCLUIDO'"
 
 FILTER_CREATED_SQL = """

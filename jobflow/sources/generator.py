@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from jobflow.schemas import SOURCE_COLUMNS
 
 # Demo generator settings: name prefix, name numbers 1-5000, contacts 0-1500,
-# and the status draw (a new draw per branch in the original: CANCELED below
-# 0.2, then COMPLETED below 0.7, FAILED below 0.85, else PROCESSING), which
-# one draw reproduces with cumulative cut points 0.2, 0.76 and 0.964.
+# and the status mix.  The demo draws anew at each status branch (CANCELED
+# below 0.2, then COMPLETED below 0.7, FAILED below 0.85, else PROCESSING);
+# a single draw gives the same mix with cumulative cut points 0.2, 0.76 and
+# 0.964 (20%, 56%, 20.4%, 3.6%).
 NAME_PREFIX = "Workspace Teste "
 NAME_COUNT = 5000
 MAX_CONTACTS = 1500

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobflow import schemas
 from jobflow.functions.timestamps import iso_struct, relabel_from
+from jobflow.session import shared_dir
 
 MAX_TRIES = 5
 
@@ -23,12 +24,15 @@ def unique_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def _body(c: str = "body"):
+    return F.from_json(F.col(c), "meta STRING, data ARRAY<STRING>")
+
+
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Adds ``meta_json``, ``records`` (each data element as JSON text),
     ``total_pages`` and ``ok`` (HTTP 200 with a JSON object holding a data
     array)."""
-    body = F.from_json(F.col("body"), "meta STRING, data ARRAY<STRING>")
-    df = fetches.withColumn("_b", body)
+    df = fetches.withColumn("_b", _body())
     ok = (F.col("http_status") == 200) & F.col("_b.data").isNotNull() & F.trim(F.col("body")).startswith("{")
     return df.select(
         *fetches.columns,
@@ -40,27 +44,51 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def accepted_pages(parsed: DataFrame) -> DataFrame:
-    """Per run and page, the first successful attempt among tries 1-5."""
-    good = parsed.where(F.col("ok") & F.col("attempt").between(1, MAX_TRIES))
+def attempt_outcomes(fetches: DataFrame) -> DataFrame:
+    """One small row per landed attempt: run, page, attempt, fetch_id,
+    status, ``ok`` and the meta's ``total_pages``.  Bodies are parsed once
+    here (the data array kept as raw text, not split into records) and
+    dropped; the result is checkpointed to the shared folder, because the
+    acceptance and stop rules read it several times and it is about one
+    hundredth of the landed bytes."""
+    b = F.from_json(F.col("body"), "meta STRUCT<total_pages: BIGINT>, data STRING")
+    df = fetches.select("fetch_id", "execution_id", "page", "attempt", "http_status", "body", b.alias("_b"))
+    ok = (
+        (F.col("http_status") == 200)
+        & F.trim(F.col("body")).startswith("{")
+        & F.coalesce(F.ltrim(F.col("_b.data")).startswith("["), F.lit(False))
+    )
+    out = df.select(
+        "fetch_id", "execution_id", "page", "attempt", "http_status",
+        F.coalesce(ok, F.lit(False)).alias("ok"), F.col("_b.meta.total_pages").alias("total_pages"),
+    )
+    shared_dir(fetches.sparkSession)
+    return out.checkpoint(eager=True)
+
+
+def accepted_pages(outcomes: DataFrame) -> DataFrame:
+    """Per run and page, the first successful attempt among tries 1-5
+    (copies of a fetch are the same attempt, so minima ignore them)."""
+    good = outcomes.where(F.col("ok") & F.col("attempt").between(1, MAX_TRIES))
     first = good.groupBy("execution_id", "page").agg(
-        F.min(F.struct("attempt", "fetch_id", "records", "meta_json", "total_pages")).alias("a")
+        F.min(F.struct("attempt", "fetch_id", "total_pages")).alias("a")
     )
     return first.select("execution_id", "page", "a.*")
 
 
 def run_extent(acc: DataFrame) -> DataFrame:
-    """Per run that fetched anything: T (page 1's total_pages, null when page
+    """Per run with an accepted page: T (page 1's total_pages, null when page
     1 failed), the stop page ``stop`` (first page 1..T without an accepted
-    attempt, null when none) and ``run_failed``."""
+    attempt, null when none) and ``run_failed``.  The first gap is found
+    with an anti join of "page after an accepted page" against accepted
+    pages, so no task walks a whole run."""
     runs_t = acc.where(F.col("page") == 1).select("execution_id", F.col("total_pages").alias("T"))
-    nxt = acc.select("execution_id", (F.col("page") + 1).alias("page"))
-    first = acc.sparkSession.createDataFrame([], "execution_id STRING, page INT")
-    cands = nxt.unionByName(first)
-    # Candidate stop pages: 1, or the page after an accepted one, when not accepted.
-    runs = acc.select("execution_id").distinct()
-    ones = runs.select("execution_id", F.lit(1).alias("page"))
-    missing = cands.unionByName(ones).join(acc.select("execution_id", "page"), ["execution_id", "page"], "left_anti")
+    pages = acc.select("execution_id", "page")
+    runs = pages.select("execution_id").distinct()
+    cands = pages.select("execution_id", (F.col("page") + 1).alias("page")).unionByName(
+        runs.select("execution_id", F.lit(1).alias("page"))
+    )
+    missing = cands.join(pages, ["execution_id", "page"], "left_anti")
     stop = missing.groupBy("execution_id").agg(F.min("page").alias("first_gap"))
     ext = runs.join(runs_t, "execution_id", "left").join(stop, "execution_id", "left")
     gap = F.col("first_gap")
@@ -73,11 +101,11 @@ def run_extent(acc: DataFrame) -> DataFrame:
     )
 
 
-def _all_runs(parsed: DataFrame, acc: DataFrame) -> DataFrame:
+def _all_runs(outcomes: DataFrame, acc: DataFrame) -> DataFrame:
     """Run extent for every run with fetches, also runs whose page 1 never
     succeeded (those stop at page 1)."""
     ext = run_extent(acc)
-    runs = parsed.select("execution_id").distinct()
+    runs = outcomes.select("execution_id").distinct()
     return runs.join(ext, "execution_id", "left").select(
         "execution_id",
         "T",
@@ -86,18 +114,26 @@ def _all_runs(parsed: DataFrame, acc: DataFrame) -> DataFrame:
     )
 
 
-def crawl_pages(fetches: DataFrame) -> DataFrame:
-    """Every record of every accepted page, with its run, page, 0-based
-    position, accepting fetch and JSON text."""
-    parsed = parse_fetches(unique_fetches(fetches))
-    acc = accepted_pages(parsed)
+def taken_fetches(fetches: DataFrame) -> DataFrame:
+    """The accepted fetch of every page a run takes (pages before its stop
+    page and within 1..T), with ``run_failed``."""
+    acc = accepted_pages(attempt_outcomes(fetches))
     ext = run_extent(acc)
-    taken = acc.join(ext, "execution_id").where(
+    return acc.join(ext, "execution_id").where(
         (F.col("page") <= F.col("T")) & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
-    )
-    recs = taken.select(
-        "execution_id", "page", "fetch_id", "run_failed", "meta_json",
-        F.posexplode("records").alias("position", "record"),
+    ).select("fetch_id", "execution_id", "page", "run_failed")
+
+
+def crawl_records(fetches: DataFrame) -> DataFrame:
+    """Every record of every taken page, possibly repeated when the fetch
+    was landed twice (same fetch_id and position).  Only taken bodies are
+    parsed into records; acceptance was decided on small rows."""
+    taken = taken_fetches(fetches)
+    bodies = fetches.select("fetch_id", "body").join(taken, "fetch_id").withColumn("_b", _body())
+    recs = bodies.select(
+        "execution_id", "page", "fetch_id", "run_failed",
+        F.col("_b.meta").alias("meta_json"),
+        F.posexplode(F.col("_b.data")).alias("position", "record"),
     )
     return recs.select(
         "execution_id",
@@ -111,6 +147,12 @@ def crawl_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
+def crawl_pages(fetches: DataFrame) -> DataFrame:
+    """Every record of every accepted page, with its run, page, 0-based
+    position, accepting fetch and JSON text; landed copies count once."""
+    return crawl_records(fetches).dropDuplicates(["fetch_id", "position"])
+
+
 def latest_per_id(records: DataFrame) -> DataFrame:
     """When an id arrives more than once the last arrival wins: largest
     fetch_id, then later position.  A hash aggregate with map-side partial
@@ -177,8 +219,8 @@ def stale_arrivals(fetches: DataFrame) -> DataFrame:
 
 def pages_to_refetch(fetches: DataFrame) -> DataFrame:
     """For runs stopped at a failing page f: pages f..max(f, T)."""
-    parsed = parse_fetches(unique_fetches(fetches))
-    acc = accepted_pages(parsed)
-    runs = _all_runs(parsed, acc).where(F.col("run_failed"))
+    outcomes = attempt_outcomes(fetches)
+    acc = accepted_pages(outcomes)
+    runs = _all_runs(outcomes, acc).where(F.col("run_failed"))
     last = F.greatest(F.col("stop"), F.coalesce(F.col("T").cast("int"), F.col("stop")))
     return runs.select("execution_id", F.explode(F.sequence(F.col("stop").cast("int"), last.cast("int"))).alias("page"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import schemas
-from jobflow.operators.crawl import crawl_pages, latest_per_id
+from jobflow.operators.crawl import crawl_records, latest_per_id
 from jobflow.operators.gold import to_gold
 from jobflow.operators.merge import merge_by_key, replace_by_key
 from jobflow.plans.runlog import RunLog
@@ -31,7 +31,9 @@ def bronze_updates(fetches: DataFrame, now: str) -> DataFrame:
     """One bronze row per id from the accepted records of the landed pages;
     the last arrival wins.  The payload keeps every record field, unknown
     ones too, with its page's meta."""
-    win = latest_per_id(crawl_pages(fetches))
+    # Landed copies give identical (fetch_id, position) records; the
+    # last-arrival maximum per id absorbs them without a separate shuffle.
+    win = latest_per_id(crawl_records(fetches))
     payload = F.concat(
         F.lit('{"data": '), F.col("record"), F.lit(', "meta": '), F.coalesce(F.col("meta_json"), F.lit("null")), F.lit("}")
     )

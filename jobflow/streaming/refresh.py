@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobflow import schemas
 from jobflow.operators.analytics import overview
-from jobflow.operators.crawl import crawl_pages, latest_per_id
+from jobflow.operators.crawl import crawl_records, latest_per_id
 from jobflow.operators.gold import to_gold
 from jobflow.operators.merge import merge_by_key, replace_by_key
 from jobflow.plans import refresh as RF
@@ -40,7 +40,7 @@ def _winner_updates(store: TableStore, batch: DataFrame, now: str) -> DataFrame:
     log = spark.read.schema(schemas.PAGE_FETCHES).parquet(store.append_path(FETCH_LOG))
     # The touched runs are a handful per micro-batch: a bounded broadcast.
     touched = log.join(F.broadcast(runs), "execution_id", "left_semi")
-    cand = latest_per_id(crawl_pages(touched))
+    cand = latest_per_id(crawl_records(touched))
     prev = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
     j = cand.join(prev.withColumnsRenamed({"fetch_id": "_pf", "position": "_pp"}), "id", "left")
     newer = F.col("_pf").isNull() | (F.struct("fetch_id", "position") > F.struct(F.col("_pf"), F.col("_pp")))

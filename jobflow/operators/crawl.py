@@ -17,6 +17,7 @@ from jobflow.functions.timestamps import iso_struct, relabel_from
 from jobflow.session import shared_dir
 
 MAX_TRIES = 5
+BLOCK = 10_000
 
 
 def unique_fetches(fetches: DataFrame) -> DataFrame:
@@ -222,5 +223,15 @@ def pages_to_refetch(fetches: DataFrame) -> DataFrame:
     outcomes = attempt_outcomes(fetches)
     acc = accepted_pages(outcomes)
     runs = _all_runs(outcomes, acc).where(F.col("run_failed"))
-    last = F.greatest(F.col("stop"), F.coalesce(F.col("T").cast("int"), F.col("stop")))
-    return runs.select("execution_id", F.explode(F.sequence(F.col("stop").cast("int"), last.cast("int"))).alias("page"))
+    first = F.col("stop").cast("long")
+    last = F.greatest(first, F.coalesce(F.col("T"), first))
+    # Two-level expansion keeps every generated array at most BLOCK long,
+    # however many pages a stopped run still has to fetch.
+    blocks = runs.select(
+        "execution_id", first.alias("f"), last.alias("l"),
+        F.explode(F.sequence(F.floor(first / BLOCK), F.floor(last / BLOCK))).alias("b"),
+    )
+    lo = F.greatest(F.col("f"), F.col("b") * BLOCK)
+    hi = F.least(F.col("l"), F.col("b") * BLOCK + (BLOCK - 1))
+    pages = blocks.select("execution_id", F.explode(F.sequence(lo, hi)).alias("page"))
+    return pages.select("execution_id", F.col("page").cast("int"))

@@ -23,15 +23,13 @@ def epoch() -> Column:
 
 def parse_bronze(bronze: DataFrame, failfast: bool = False) -> DataFrame:
     """Bronze with its payload parsed: adds ``data`` (the eight record fields
-    as raw JSON text; absent and null both read as null) and ``meta``.
+    as raw JSON text; absent and null both read as null).
 
     With ``failfast`` a payload that is not valid JSON raises instead of
     reading as nulls."""
     opts = {"mode": "FAILFAST"} if failfast else {}
     p = F.from_json(F.col("payload_json"), schemas.BRONZE_PAYLOAD, opts)
-    return bronze.withColumn("_p", p).select(
-        "*", F.col("_p.data").alias("data"), F.col("_p.meta").alias("meta")
-    ).drop("_p")
+    return bronze.withColumn("_p", p).select("*", F.col("_p.data").alias("data")).drop("_p")
 
 
 def _checked_time(text: Column, parts: Column, what: str, key: Column) -> tuple[Column, Column]:

@@ -104,13 +104,9 @@ BRONZE = T.StructType(
     ]
 )
 
-# The payload as stored in bronze: one record plus its page's meta.
-BRONZE_PAYLOAD = T.StructType(
-    [
-        T.StructField("data", RAW_RECORD),
-        T.StructField("meta", PAGE_META),
-    ]
-)
+# The part of a bronze payload the gold transform reads: the record.  The
+# page meta stored beside it is not parsed, so its shape cannot fail a refresh.
+BRONZE_PAYLOAD = T.StructType([T.StructField("data", RAW_RECORD)])
 
 GOLD = T.StructType(
     [

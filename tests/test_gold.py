@@ -74,3 +74,40 @@ def test_strict_rejects_null_payload_but_lenient_keeps_row(spark):
 def test_plan_has_no_python_udf(edge_bronze):
     plan = to_gold(edge_bronze, "2024-04-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_payload_checks_first_failing_reason(spark):
+    from jobflow.operators.quality import bronze_payload_check
+
+    full = {"id": None, "id_workspace": uid(9), "workspace_name": "W", "total_contacts": 3, "contact_type": "PERSON",
+            "status": "FAILED", "created_at": "2024-03-01T10:00:00Z", "updated_at": "2024-03-01T10:30:00Z"}
+
+    def rec(n, **kw):
+        r = dict(full, id=uid(n))
+        r.update(kw)
+        return r
+
+    missing = rec(7)
+    del missing["contact_type"]
+    # Made-up corrupt payloads, one per check, plus two good rows.
+    payloads = {
+        1: None,
+        2: '{"data": [1, 2]}',
+        3: json.dumps({"data": rec(99)}),
+        4: json.dumps({"data": rec(4, created_at="31/12/2026")}),
+        5: json.dumps({"data": rec(5, total_contacts=2.5)}),
+        6: json.dumps({"data": rec(6, total_contacts="12")}),
+        7: json.dumps({"data": missing}),
+        8: json.dumps({"data": rec(8), "meta": {"total_items": "many"}}),
+        9: '{"data": {"id": "x"',
+        10: json.dumps({"data": rec(10, extra=1, total_contacts=None, created_at=None)}),
+    }
+    rows = [(uid(n), p, None, None, "1", 1) for n, p in payloads.items()]
+    got = {r["id"]: r["reason"] for r in bronze_payload_check(spark.createDataFrame(rows, schemas.BRONZE)).collect()}
+    assert got == {
+        uid(1): "not_json", uid(2): "no_data", uid(3): "id_mismatch", uid(4): "bad_time",
+        uid(5): "bad_count", uid(6): "bad_count", uid(7): "missing_field", uid(9): "not_json",
+    }
+    # A malformed page meta does not fail the refresh transform.
+    good = spark.createDataFrame([rows[7]], schemas.BRONZE)
+    assert to_gold(good, "2024-04-01 00:00:00", strict=True).count() == 1

@@ -6,7 +6,7 @@ parsed with a regular expression into its parts and rebuilt with
 error, and no session time zone is consulted.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 calendar date (extended or basic), an optional one-character
@@ -24,42 +24,38 @@ def given(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def iso_struct(c: Column) -> Column:
-    """Parse ISO text once into a struct: ``wall_seconds`` (TIMESTAMP_NTZ of
-    the wall time cut to seconds, null when invalid), ``micros`` (the
-    fraction, to microseconds) and ``offset_minutes`` (0 for none or Z).
-
-    One ``regexp_replace`` rewrites valid text to ``|``-separated parts and
-    one ``split`` cuts them; stage the struct with ``withColumn`` so the text
-    is parsed once however many columns use it.
-    """
-    parts = F.split(
-        F.regexp_replace(c, ISO_PATTERN, "$1$4|$2$5|$3$6|$7|$8|$9|$10|$11|ok"), r"\|"
-    )
+def iso_split(c: Column) -> Column:
+    """ISO text rewritten by one ``regexp_replace`` into its parts and cut by
+    one ``split``: year, month, day, hour, minute, second, fraction, offset,
+    and a marker that is present only when the whole text matched."""
+    return F.split(F.regexp_replace(c, ISO_PATTERN, "$1$4|$2$5|$3$6|$7|$8|$9|$10|$11|ok"), r"\|")
+
+
+def iso_from_split(parts: Column, text: Column) -> Column:
+    """The parsed struct from ``iso_split`` parts: ``wall_seconds``
+    (TIMESTAMP_NTZ of the wall time cut to seconds, null when invalid),
+    ``micros`` (the fraction, to microseconds) and ``offset_minutes`` (0 for
+    none or Z).  ``parts`` should be a column of its own (see ``with_iso``):
+    an expression repeated inside conditional branches is evaluated once per
+    use."""
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i))
 
     def num(i: int) -> Column:
-        v = part(i)
-        return F.when(v != F.lit(""), v.cast("int")).otherwise(F.lit(0))
+        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
 
-    ok = c.isNotNull() & (F.size(parts) == 9) & (part(9) == F.lit("ok"))
+    ok = text.isNotNull() & (F.size(parts) == 9) & (part(9) == F.lit("ok"))
     sec = num(6)
     wall = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), sec.cast("decimal(8,6)"))
     frac = part(7)
-    micros = F.when(frac == F.lit(""), F.lit(0)).otherwise(
-        F.rpad(F.substring(frac, 1, 6), 6, "0").cast("int")
-    )
+    micros = F.coalesce(F.rpad(F.substring(F.nullif(frac, F.lit("")), 1, 6), 6, "0").cast("int"), F.lit(0))
     off = part(8)
     digits = F.regexp_replace(off, r"[^0-9]", "")
-    off_min = F.when((off == F.lit("")) | (off == F.lit("Z")), F.lit(0)).otherwise(
-        (
-            F.substring(digits, 1, 2).cast("int") * 60
-            + F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-        )
-        * F.when(F.startswith(off, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
-    )
+    sign = F.when(F.startswith(off, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
+    hours = F.coalesce(F.substring(digits, 1, 2).try_cast("int"), F.lit(0))
+    mins = F.coalesce(F.nullif(F.substring(digits, 3, 2), F.lit("")).try_cast("int"), F.lit(0))
+    off_min = (hours * 60 + mins) * sign
     # Second 60 is rejected, as strict ISO readers do.
     wall = F.when(ok & (sec < 60), wall)
     return F.struct(
@@ -69,6 +65,20 @@ def iso_struct(c: Column) -> Column:
     )
 
 
+def with_iso(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add column ``name`` holding the parsed struct of ISO ``text``, with
+    the regex work staged in a column of its own so it runs once per row."""
+    return df.withColumn(f"{name}_parts", iso_split(text)).withColumn(
+        name, iso_from_split(F.col(f"{name}_parts"), text)
+    ).drop(f"{name}_parts")
+
+
+def iso_struct(c: Column) -> Column:
+    """Parsed struct of ISO text as one expression (for a single use; inside
+    a DataFrame prefer ``with_iso``)."""
+    return iso_from_split(iso_split(c), c)
+
+
 def relabel_from(parts: Column) -> Column:
     """Wall time of parsed ISO text, offset dropped, fraction kept."""
     return F.timestamp_add("MICROSECOND", parts["micros"], parts["wall_seconds"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import schemas
-from jobflow.functions.timestamps import iso_struct, relabel_from
+from jobflow.functions.timestamps import relabel_from, with_iso
 from jobflow.session import shared_dir
 
 MAX_TRIES = 5
@@ -199,7 +199,7 @@ def stale_arrivals(fetches: DataFrame) -> DataFrame:
     """Ids whose winning (last-arriving) record is older by updated_at than
     another accepted record of the same id."""
     r = crawl_pages(fetches).where(F.col("id").isNotNull())
-    r = r.withColumn("_u", iso_struct(F.get_json_object("record", "$.updated_at")))
+    r = with_iso(r, "_u", F.get_json_object("record", "$.updated_at"))
     upd = F.timestamp_add("MINUTE", -F.col("_u.offset_minutes"), relabel_from(F.col("_u")))
     r = r.withColumn("upd", upd).drop("_u")
     g = r.groupBy("id").agg(

@@ -62,9 +62,8 @@ def to_gold(bronze: DataFrame, now: str, strict: bool = False) -> DataFrame:
                 F.raise_error(F.concat(F.lit("bronze payload is not a JSON record for id "), F.coalesce(key, F.lit("null")))),
             ).otherwise(F.col("data")),
         )
-    df = df.withColumn("_ca", TS.iso_struct(d["created_at"])).withColumn(
-        "_ua", TS.iso_struct(d["updated_at"])
-    )
+    df = TS.with_iso(df, "_ca", d["created_at"])
+    df = TS.with_iso(df, "_ua", d["updated_at"])
     created_ms, created_s = _checked_time(d["created_at"], F.col("_ca"), "created_at", key)
     updated_ms, updated_s = _checked_time(d["updated_at"], F.col("_ua"), "updated_at", key)
     total = d["total_contacts"].try_cast("int")

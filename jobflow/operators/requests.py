@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow.functions.ids import canonical_uuid
-from jobflow.functions.timestamps import given, iso_struct, relabel_from
+from jobflow.functions.timestamps import given, relabel_from, with_iso
+from jobflow.operators.plan import where_computed
 from jobflow.operators.ranking import row_number_within
 
 PAGE_SIZES = (5, 10, 20)
@@ -21,9 +22,7 @@ PAGE_SIZES = (5, 10, 20)
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Requests with parsed, canonical filter arguments and their validity."""
-    df = requests.withColumn("_s", iso_struct(F.col("start_date"))).withColumn(
-        "_e", iso_struct(F.col("end_date"))
-    )
+    df = with_iso(with_iso(requests, "_s", F.col("start_date")), "_e", F.col("end_date"))
     start_given, end_given = given(F.col("start_date")), given(F.col("end_date"))
     ws_given, st_given = given(F.col("workspace_id")), given(F.col("status"))
     start_ts = F.when(start_given, relabel_from(F.col("_s")))
@@ -67,11 +66,12 @@ def canonical_workspace_ids(requests: DataFrame) -> DataFrame:
 
 
 def invalid_search_requests(requests: DataFrame) -> DataFrame:
-    return normalize_requests(requests).where(F.col("reason").isNotNull()).select("request_id", "reason")
+    n = normalize_requests(requests)
+    return where_computed(n, "reason", F.col("reason").isNotNull()).select("request_id", "reason")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
-    return normalize_requests(requests).where(F.col("reason").isNull())
+    return where_computed(normalize_requests(requests), "reason", F.col("reason").isNull())
 
 
 # --- counting matches without pairing requests with gold rows --------------

@@ -80,12 +80,12 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 # Gold rows are counted once per level under that level's key, so a request
 # looks up one key.  Undated requests take the key's total.  Dated ones take
 # P(hi, inclusive) - P(lo, exclusive), where P(x) counts the key's rows
-# created up to x; P is the sum of three prefix lookups (days before x's day,
-# minutes before x's minute in that day, rows up to x in that minute), each
-# done by sorting lookup points among data points inside one window
-# partition.  A partition holds one key's days, one key-day's minutes or one
-# key-minute's rows, so a hot workspace or an unfiltered request never puts
-# a large share of the table in one task.
+# created up to x; P is the sum of three prefix lookups: days before x's day
+# (a per-key running count over a dense day calendar, joined on day), then
+# minutes before x's minute in that day and rows up to x in that minute
+# (lookup points sorted among data points inside one key-day or key-minute
+# window partition).  No task holds a large share of the table, and no
+# window holds all lookups of a busy key.
 
 _KEY = ["_lvl", "_kw", "_ks"]
 
@@ -129,6 +129,36 @@ def _prefix(points: DataFrame, queries: DataFrame, part: list[str], order: str)
     return u.where(F.col("_qid").isNotNull()).select("_qid", "_acc")
 
 
+def _days_before(days: DataFrame, q: DataFrame) -> DataFrame:
+    """For each lookup point, the key's rows created on days before the
+    point's day.  Per key, a dense calendar over the key's span of days
+    carries the running count (a window over days only, bounded by the
+    span); lookups join it on (key, day), so no window holds the lookups of
+    a busy key.  Days before the span count 0, days after it count all."""
+    span = days.groupBy(*_KEY).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"), F.sum("n").alias("_all"))
+    wanted = q.select(*_KEY).distinct()
+    keys = [span[c].eqNullSafe(wanted[c]) for c in _KEY]
+    used = span.join(wanted, keys, "left_semi")
+    cal = used.select(*_KEY, F.explode(F.sequence("_d0", "_d1")).alias("day"))
+    dn = days.select(*[F.col(c).alias(f"_n{c}") for c in _KEY], F.col("day").alias("_nday"), F.col("n").alias("_nn"))
+    cal = cal.join(dn, [cal[c].eqNullSafe(dn[f"_n{c}"]) for c in _KEY] + [cal["day"] == dn["_nday"]], "left").select(
+        *_KEY, "day", F.coalesce(F.col("_nn"), F.lit(0)).alias("n")
+    )
+    before = Window.partitionBy(*_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    cal = cal.withColumn("_acc", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    qs = q.select(*[F.col(c).alias(f"_q{c}") for c in _KEY], F.col("day").alias("_qday"), "_qid")
+    sp = used.select(*[F.col(c).alias(f"_s{c}") for c in _KEY], "_d0", "_d1", "_all")
+    j = qs.join(sp, [qs[f"_q{c}"].eqNullSafe(sp[f"_s{c}"]) for c in _KEY], "left")
+    cj = cal.select(*[F.col(c).alias(f"_c{c}") for c in _KEY], F.col("day").alias("_cday"), "_acc")
+    j = j.join(cj, [j[f"_q{c}"].eqNullSafe(cj[f"_c{c}"]) for c in _KEY] + [j["_qday"] == cj["_cday"]], "left")
+    acc = (
+        F.when(F.col("_d0").isNull() | (F.col("_qday") < F.col("_d0")), F.lit(0))
+        .when(F.col("_qday") > F.col("_d1"), F.col("_all"))
+        .otherwise(F.col("_acc"))
+    )
+    return j.select("_qid", acc.cast("long").alias("_acc"))
+
+
 def answer_search_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
     """Match count of every valid request, 0 when nothing matches."""
     req = _request_level(valid_requests(requests))
@@ -160,7 +190,7 @@ def answer_search_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
     )
     days = tp.groupBy(*_KEY, "day").agg(F.sum("n").alias("n"))
     minutes = tp.groupBy(*_KEY, "day", "minute").agg(F.sum("n").alias("n"))
-    before_day = _prefix(days, q.withColumn("_tie", F.lit(0)), _KEY, "day")
+    before_day = _days_before(days, q)
     before_min = _prefix(minutes, q.withColumn("_tie", F.lit(0)), _KEY + ["day"], "minute")
     in_minute = _prefix(tp, q, _KEY + ["day", "minute"], "t")
     parts = before_day.unionByName(before_min).unionByName(in_minute)

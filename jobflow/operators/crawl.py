@@ -235,3 +235,33 @@ def pages_to_refetch(fetches: DataFrame) -> DataFrame:
     hi = F.least(F.col("l"), F.col("b") * BLOCK + (BLOCK - 1))
     pages = blocks.select("execution_id", F.explode(F.sequence(lo, hi)).alias("page"))
     return pages.select("execution_id", F.col("page").cast("int"))
+
+
+def crawl_run_summary(fetches: DataFrame) -> DataFrame:
+    """Per ingestion run: the page count its page 1 announced, the pages it
+    took, the records and distinct ids they held, the page it stopped at
+    (null when it finished) and whether it failed."""
+    outcomes = attempt_outcomes(fetches)
+    acc = accepted_pages(outcomes)
+    runs = _all_runs(outcomes, acc)
+    taken = taken_fetches(fetches).groupBy("execution_id").agg(F.count(F.lit(1)).alias("pages_taken"))
+    recs = crawl_pages(fetches)
+    per_run = recs.groupBy("execution_id").agg(F.count(F.lit(1)).alias("records"))
+    # Distinct ids per run: one partial-aggregated pass over (run, id) pairs.
+    exact_ids = recs.where(F.col("id").isNotNull()).groupBy("execution_id", "id").count().groupBy("execution_id").agg(
+        F.count(F.lit(1)).alias("distinct_ids")
+    )
+    return (
+        runs.join(taken, "execution_id", "left")
+        .join(per_run, "execution_id", "left")
+        .join(exact_ids, "execution_id", "left")
+        .select(
+            "execution_id",
+            F.col("T").alias("total_pages"),
+            F.coalesce(F.col("pages_taken"), F.lit(0)).cast("long").alias("pages_taken"),
+            F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+            F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
+            F.when(F.col("run_failed"), F.col("stop")).cast("int").alias("stopped_at_page"),
+            "run_failed",
+        )
+    )

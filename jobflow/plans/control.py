@@ -53,3 +53,7 @@ def stuck_runs(
 
 def run_outcomes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.run_outcomes_per_day(events(spark, tables_dir))
+
+
+def crawl_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.crawl_run_summary(fetches(spark, tables_dir))

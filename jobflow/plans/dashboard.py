@@ -91,3 +91,7 @@ def duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_workspaces(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     return X.approx_top_workspaces(gold(spark, tables_dir), share)
+
+
+def gold_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.gold_freshness(gold(spark, tables_dir))

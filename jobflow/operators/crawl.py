@@ -115,21 +115,21 @@ def _all_runs(outcomes: DataFrame, acc: DataFrame) -> DataFrame:
     )
 
 
-def taken_fetches(fetches: DataFrame) -> DataFrame:
+def taken_fetches(fetches: DataFrame, acc: DataFrame | None = None) -> DataFrame:
     """The accepted fetch of every page a run takes (pages before its stop
     page and within 1..T), with ``run_failed``."""
-    acc = accepted_pages(attempt_outcomes(fetches))
+    acc = acc if acc is not None else accepted_pages(attempt_outcomes(fetches))
     ext = run_extent(acc)
     return acc.join(ext, "execution_id").where(
         (F.col("page") <= F.col("T")) & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
     ).select("fetch_id", "execution_id", "page", "run_failed")
 
 
-def crawl_records(fetches: DataFrame) -> DataFrame:
+def crawl_records(fetches: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Every record of every taken page, possibly repeated when the fetch
     was landed twice (same fetch_id and position).  Only taken bodies are
     parsed into records; acceptance was decided on small rows."""
-    taken = taken_fetches(fetches)
+    taken = taken if taken is not None else taken_fetches(fetches)
     bodies = fetches.select("fetch_id", "body").join(taken, "fetch_id").withColumn("_b", _body())
     recs = bodies.select(
         "execution_id", "page", "fetch_id", "run_failed",
@@ -148,10 +148,10 @@ def crawl_records(fetches: DataFrame) -> DataFrame:
     )
 
 
-def crawl_pages(fetches: DataFrame) -> DataFrame:
+def crawl_pages(fetches: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Every record of every accepted page, with its run, page, 0-based
     position, accepting fetch and JSON text; landed copies count once."""
-    return crawl_records(fetches).dropDuplicates(["fetch_id", "position"])
+    return crawl_records(fetches, taken).dropDuplicates(["fetch_id", "position"])
 
 
 def latest_per_id(records: DataFrame) -> DataFrame:
@@ -244,8 +244,9 @@ def crawl_run_summary(fetches: DataFrame) -> DataFrame:
     outcomes = attempt_outcomes(fetches)
     acc = accepted_pages(outcomes)
     runs = _all_runs(outcomes, acc)
-    taken = taken_fetches(fetches).groupBy("execution_id").agg(F.count(F.lit(1)).alias("pages_taken"))
-    recs = crawl_pages(fetches)
+    taken_rows = taken_fetches(fetches, acc)
+    taken = taken_rows.groupBy("execution_id").agg(F.count(F.lit(1)).alias("pages_taken"))
+    recs = crawl_pages(fetches, taken_rows)
     per_run = recs.groupBy("execution_id").agg(F.count(F.lit(1)).alias("records"))
     # Distinct ids per run: one partial-aggregated pass over (run, id) pairs.
     exact_ids = recs.where(F.col("id").isNotNull()).groupBy("execution_id", "id").count().groupBy("execution_id").agg(

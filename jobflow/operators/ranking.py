@@ -23,10 +23,23 @@ from pyspark.sql import functions as F
 from jobflow.session import shared_dir
 
 
+# Bytes per range partition to aim for: range partitions keep their count
+# (AQE does not split them), so the count must follow the input size.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Partition count for a range-partitioned numbering: at least the
+    session's shuffle partitions, more when the optimizer's size estimate
+    of ``df`` says each would exceed the target size."""
     if partitions:
         return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return max(base, -(-size // TARGET_PARTITION_BYTES))
 
 
 def global_row_number(

@@ -208,9 +208,33 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     Undated requests: gold rows are numbered in id order within each filter
     key (skew-safe, see ``row_number_within``), and each request looks up
     only its page's positions, so no request is paired with a key's rows.
-    Dated requests: matches are joined on the filter key and each creation
-    day of the request's range, then numbered per request and cut at the
-    page's last position.
+    Dated requests: see ``_dated_pages``.
+    """
+    req = _request_level(valid_requests(requests)).select(
+        "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
+    )
+    first = (F.col("page_index") - 1) * F.col("page_size") + 1
+    last = F.col("page_index") * F.col("page_size")
+    pts = _gold_rows(gold)
+
+    numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
+    und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))
+    n = numbered.select(*[F.col(c).alias(f"_n{c}") for c in _KEY], F.col("_rk").alias("_nrk"), "id_enriquecimento")
+    cond = [und[c].eqNullSafe(n[f"_n{c}"]) for c in _KEY] + [und["_rk"] == n["_nrk"]]
+    a = und.join(n, cond).select("request_id", F.col("_rk").cast("long").alias("position"), "id_enriquecimento")
+
+    dreq = req.where(F.col("dated") & (F.col("start_ts") <= F.col("end_ts")))
+    d = _dated_pages(dreq, pts, first, last)
+    return a.unionByName(d)
+
+
+def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """The requested page of every valid request's matches in job-id order.
+
+    Undated requests: gold rows are numbered in id order within each filter
+    key (skew-safe, see ``row_number_within``), and each request looks up
+    only its page's positions, so no request is paired with a key's rows.
+    Dated requests: see ``_dated_pages``.
     """
     req = _request_level(valid_requests(requests)).select(
         "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
@@ -239,6 +263,109 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return a.unionByName(d)
 
 
+# Calendar buckets, coarse to fine: name and length in seconds.
+_UNITS = [("day", 86400), ("hour", 3600), ("minute", 60), ("second", 1)]
+
+
+def _trunc(ts: Column, unit: str) -> Column:
+    """Start of the calendar ``unit`` holding TIMESTAMP_NTZ ``ts``."""
+    z = F.lit(0)
+    h = F.hour(ts) if unit in ("hour", "minute", "second") else z
+    m = F.minute(ts) if unit in ("minute", "second") else z
+    sec = F.second(ts) if unit == "second" else z
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), h, m, sec.cast("decimal(8,6)"))
+
+
+def _plus(ts: Column, seconds: int) -> Column:
+    return F.timestamp_add("SECOND", F.lit(seconds), ts)
+
+
+def _whole(b: Column, length: int, lo: Column, hi_x: Column) -> Column:
+    """Bucket [b, b + length) lies wholly inside [lo, hi_x)."""
+    return (b >= lo) & (_plus(b, length) <= hi_x)
+
+
+def _dated_pages(dreq: DataFrame, pts: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Pages of requests with a date range, without pairing a request with
+    the rows of its filter key.
+
+    The range [lo, hi] is cut into the coarsest whole calendar buckets: whole
+    days, then whole hours, minutes and seconds next to its two ends, and at
+    most two partial seconds at the ends.  Every row of a whole bucket
+    matches, so only its first ``e`` rows by id (``e`` = the page's last
+    position) can be on the page: rows are numbered by id within (filter
+    key, bucket) with the skew-safe per-key numbering, and a request joins
+    ranks 1..min(e, bucket size).  Only rows of the two end seconds are
+    compared with the bounds.  A request therefore meets at most
+    (buckets x e) rows plus two seconds of rows, whatever the table size.
+    """
+    lo, hi = F.col("start_ts"), F.col("end_ts")
+    hi_x = F.timestamp_add("MICROSECOND", F.lit(1), hi)
+    r = dreq.select("request_id", *_KEY, "start_ts", "end_ts", last.alias("_e"), first.alias("_s"))
+
+    units = []
+    for i, (unit, length) in enumerate(_UNITS):
+        if i == 0:
+            a = _trunc(lo, unit)
+            a = F.when(a < lo, _plus(a, length)).otherwise(a)
+            b = _plus(_trunc(hi_x, unit), -length)
+            seqs = [F.when(a <= b, F.sequence(a, b, F.expr(f"INTERVAL {length} SECOND")))]
+        else:
+            parent, plen = _UNITS[i - 1]
+            seqs = []
+            for edge in (lo, F.timestamp_add("MICROSECOND", F.lit(-1), hi_x)):
+                p0 = _trunc(edge, parent)
+                a = F.greatest(_trunc(lo, unit), p0)
+                a = F.when(a < lo, _plus(a, length)).otherwise(a)
+                b = _plus(F.least(_trunc(hi_x, unit), _plus(p0, plen)), -length)
+                seqs.append(F.when(a <= b, F.sequence(a, b, F.expr(f"INTERVAL {length} SECOND"))))
+        all_b = F.array_distinct(F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<timestamp_ntz>")) for x in seqs])))
+        u = r.select("request_id", *_KEY, "start_ts", "end_ts", "_e", "_s", F.lit(unit).alias("_unit"), F.explode(all_b).alias("_b"))
+        # Keep a bucket only when no coarser bucket holding it is whole too.
+        covered = F.lit(False)
+        for coarser, clen in _UNITS[:i]:
+            covered = covered | _whole(_trunc(F.col("_b"), coarser), clen, lo, hi_x)
+        units.append(u.where(_whole(F.col("_b"), length, lo, hi_x) & ~covered))
+    whole = units[0]
+    for u in units[1:]:
+        whole = whole.unionByName(u)
+
+    bucketed = pts.where(F.col("data_criacao").isNotNull()).select(
+        "id_enriquecimento", "data_criacao", *_KEY,
+        F.explode(F.array(*[F.struct(F.lit(u).alias("_unit"), _trunc(F.col("data_criacao"), u).alias("_b")) for u, _ in _UNITS])).alias("x"),
+    ).select("id_enriquecimento", "data_criacao", *_KEY, "x.*")
+    ranked = row_number_within(bucketed, _KEY + ["_unit", "_b"], [F.col("id_enriquecimento").asc()], name="_rk")
+    sizes = bucketed.groupBy(*_KEY, "_unit", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    sz = sizes.select(*[F.col(c).alias(f"_z{c}") for c in _KEY + ["_unit", "_b"]], "_n")
+    w = whole.join(sz, [whole[c].eqNullSafe(sz[f"_z{c}"]) for c in _KEY + ["_unit", "_b"]])
+    w = w.select("request_id", *_KEY, "_unit", "_b", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_e").cast("long"), F.col("_n")))).alias("_rk"))
+    rk = ranked.select(*[F.col(c).alias(f"_y{c}") for c in _KEY + ["_unit", "_b", "_rk"]], "id_enriquecimento")
+    from_whole = w.join(rk, [w[c].eqNullSafe(rk[f"_y{c}"]) for c in _KEY + ["_unit", "_b", "_rk"]]).select(
+        "request_id", "id_enriquecimento"
+    )
+
+    # The two end seconds, unless a whole bucket already covers them.
+    ends = r.select(
+        "request_id", *_KEY, "start_ts", "end_ts",
+        F.explode(F.array_distinct(F.array(_trunc(lo, "second"), _trunc(hi, "second")))).alias("_b"),
+    )
+    covered = F.lit(False)
+    for unit, length in _UNITS:
+        covered = covered | _whole(_trunc(F.col("_b"), unit), length, lo, hi_x)
+    ends = ends.where(~covered)
+    sec_rows = bucketed.where(F.col("_unit") == F.lit("second")).select(
+        *[F.col(c).alias(f"_y{c}") for c in _KEY + ["_b"]], "id_enriquecimento", "data_criacao"
+    )
+    from_ends = ends.join(sec_rows, [ends[c].eqNullSafe(sec_rows[f"_y{c}"]) for c in _KEY + ["_b"]]).where(
+        F.col("data_criacao").between(F.col("start_ts"), F.col("end_ts"))
+    ).select("request_id", "id_enriquecimento")
+
+    cands = from_whole.unionByName(from_ends).join(r.select("request_id", "_s", "_e"), "request_id")
+    win = Window.partitionBy("request_id").orderBy("id_enriquecimento")
+    pos = cands.withColumn("position", F.row_number().over(win).cast("long"))
+    return pos.where(F.col("position").between(F.col("_s"), F.col("_e"))).select("request_id", "position", "id_enriquecimento")
+
+
 def _gold_rows(gold: DataFrame) -> DataFrame:
     """Each gold row once per filter level it can match."""
     x = gold.select(

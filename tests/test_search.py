@@ -122,3 +122,48 @@ def test_request_pages_are_the_requested_slice(spark, data_dir, sub):
         lo = (r["page_index"] - 1) * r["page_size"]
         exp = [(lo + i + 1, x) for i, x in enumerate(m[lo: lo + r["page_size"]])]
         assert sorted(pages.get(rid, [])) == exp, rid
+
+
+def test_dated_pages_on_bucket_edges(spark):
+    """Made-up gold rows and searches whose bounds fall on day, hour, minute
+    and second edges, inside one second, or carry fractions; compared with a
+    row-by-row check."""
+    import datetime as dt
+    import random
+
+    from jobflow import schemas
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 1)
+    gold = []
+    for i in range(400):
+        t = base + dt.timedelta(seconds=rnd.choice([0, 1, 59, 60, 3599, 3600, 86399, 86400]) + rnd.randrange(0, 3 * 86400))
+        ws = uid(1) if i % 3 else uid(rnd.randrange(2, 5))  # one hot workspace
+        st = rnd.choice(["CONCLUIDO", "FALHOU", None])
+        gold.append((uid(1000 + i), ws, "W", 1, "PESSOA", st, 1.0, 1.0, True, "PEQUENO", False, t, t, t))
+    g = spark.createDataFrame(gold, schemas.GOLD)
+    edges = ["2026-03-01", "2026-03-02T00:00:00", "2026-03-01T23:59:59", "2026-03-02T00:00:00.000001",
+             "2026-03-02T13:00:00Z", "2026-03-02T13:59:59.999999", "2026-03-03T00:00:59", "2026-03-02T05:06:07.5"]
+    reqs = []
+    for i in range(60):
+        a, b = sorted(rnd.sample(edges, 2))
+        if i % 7 == 0:
+            b = a
+        ws = rnd.choice([None, uid(1), uid(2).replace("-", "").upper()])
+        stt = rnd.choice([None, "concluido", "falhou"])
+        reqs.append((i, base, a, b, stt, ws, rnd.choice([5, 10, 20]), rnd.choice([1, 1, 2, 3, 7])))
+    req = spark.createDataFrame(reqs, schemas.SEARCH_REQUESTS)
+    norm = {r["request_id"]: r for r in R.normalize_requests(req).collect() if r["reason"] is None}
+    got = {}
+    for r in R.search_request_pages(req, g).collect():
+        got.setdefault(r["request_id"], []).append((r["position"], r["id_enriquecimento"]))
+    for rid, r in norm.items():
+        m = sorted(
+            x[0] for x in gold
+            if (not r["dated"] or r["start_ts"] <= x[11] <= r["end_ts"])
+            and (r["st"] is None or x[5] == r["st"])
+            and (r["ws"] is None or x[1] == r["ws"])
+        )
+        lo = (r["page_index"] - 1) * r["page_size"]
+        exp = [(lo + i + 1, x) for i, x in enumerate(m[lo: lo + r["page_size"]])]
+        assert sorted(got.get(rid, [])) == exp, (rid, r["start_ts"], r["end_ts"])

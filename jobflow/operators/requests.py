@@ -16,6 +16,7 @@ from jobflow.functions.ids import canonical_uuid
 from jobflow.functions.timestamps import given, relabel_from, with_iso
 from jobflow.operators.plan import where_computed
 from jobflow.operators.ranking import row_number_within
+from jobflow.session import shared_dir
 
 PAGE_SIZES = (5, 10, 20)
 
@@ -160,9 +161,14 @@ def _days_before(days: DataFrame, q: DataFrame) -> DataFrame:
 
 
 def answer_search_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
-    """Match count of every valid request, 0 when nothing matches."""
-    req = _request_level(valid_requests(requests))
-    pts = _gold_points(gold)
+    """Match count of every valid request, 0 when nothing matches.
+
+    The normalised requests and the gold points are each read by several
+    branches of the plan, so both are checkpointed once to the shared folder
+    instead of being recomputed from the scans per branch."""
+    shared_dir(requests.sparkSession)
+    req = _request_level(valid_requests(requests)).checkpoint(eager=True)
+    pts = _gold_points(gold).checkpoint(eager=True)
 
     undated = req.where(~F.col("dated"))
     totals = pts.groupBy(*_KEY).agg(F.sum("n").alias("total"))
@@ -210,12 +216,14 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     only its page's positions, so no request is paired with a key's rows.
     Dated requests: see ``_dated_pages``.
     """
+    shared_dir(requests.sparkSession)
+    # Both branches read these; checkpoint once rather than rescan per branch.
     req = _request_level(valid_requests(requests)).select(
         "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
-    )
+    ).checkpoint(eager=True)
     first = (F.col("page_index") - 1) * F.col("page_size") + 1
     last = F.col("page_index") * F.col("page_size")
-    pts = _gold_rows(gold)
+    pts = _gold_rows(gold).checkpoint(eager=True)
 
     numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
     und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))
@@ -236,12 +244,14 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     only its page's positions, so no request is paired with a key's rows.
     Dated requests: see ``_dated_pages``.
     """
+    shared_dir(requests.sparkSession)
+    # Both branches read these; checkpoint once rather than rescan per branch.
     req = _request_level(valid_requests(requests)).select(
         "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
-    )
+    ).checkpoint(eager=True)
     first = (F.col("page_index") - 1) * F.col("page_size") + 1
     last = F.col("page_index") * F.col("page_size")
-    pts = _gold_rows(gold)
+    pts = _gold_rows(gold).checkpoint(eager=True)
 
     numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
     und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))

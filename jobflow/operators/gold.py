@@ -66,9 +66,19 @@ def to_gold(bronze: DataFrame, now: str, strict: bool = False) -> DataFrame:
     df = TS.with_iso(df, "_ua", d["updated_at"])
     created_ms, created_s = _checked_time(d["created_at"], F.col("_ca"), "created_at", key)
     updated_ms, updated_s = _checked_time(d["updated_at"], F.col("_ua"), "updated_at", key)
-    total = d["total_contacts"].try_cast("int")
+    # Stage the times, count and duration as columns: each is then computed
+    # once per row, also where a conditional branch uses it again.
+    df = df.select(
+        "*",
+        created_ms.alias("_cms"), created_s.alias("_cs"), updated_ms.alias("_ums"), updated_s.alias("_us"),
+        d["total_contacts"].try_cast("int").alias("_n"),
+    )
+    df = df.withColumn(
+        "_dur", F.timestamp_diff("MILLISECOND", F.col("_cms"), F.col("_ums")).cast("double") / F.lit(60000.0)
+    )
+    total, duration = F.col("_n"), F.col("_dur")
+    created_s, updated_s = F.col("_cs"), F.col("_us")
     status = d["status"]
-    duration = F.timestamp_diff("MILLISECOND", created_ms, updated_ms).cast("double") / F.lit(60000.0)
     return df.select(
         key.alias("id_enriquecimento"),
         d["id_workspace"].alias("id_workspace"),

@@ -337,3 +337,24 @@ SELECT CAST(data_atualizacao_dw AS DATE) AS load_day, CAST(count(*) AS BIGINT) A
        CAST(count(*) FILTER (WHERE data_atualizacao = TIMESTAMP '1970-01-01 00:00:00') AS BIGINT) AS missing_update_time
 FROM gold_jobs WHERE data_atualizacao_dw IS NOT NULL GROUP BY 1
 """
+
+
+def workspace_daily_volume(gold: DataFrame) -> DataFrame:
+    """Jobs per workspace and creation date (the series behind a
+    per-workspace volume chart), with successes; rows without a creation
+    time are left out, a null workspace is its own series."""
+    return (
+        gold.where(F.col("data_criacao").isNotNull())
+        .groupBy("id_workspace", F.to_date("data_criacao").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            _count_if(F.col("processamento_sucesso") == F.lit(True)).alias("succeeded"),
+        )
+    )
+
+
+WORKSPACE_DAILY_VOLUME_SQL = """
+SELECT id_workspace, CAST(data_criacao AS DATE) AS day, CAST(count(*) AS BIGINT) AS jobs,
+       CAST(count(*) FILTER (WHERE processamento_sucesso) AS BIGINT) AS succeeded
+FROM gold_jobs WHERE data_criacao IS NOT NULL GROUP BY 1, 2
+"""

@@ -95,3 +95,7 @@ def approx_top_workspaces(spark: SparkSession, tables_dir: str, share: float = 0
 
 def gold_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.gold_freshness(gold(spark, tables_dir))
+
+
+def workspace_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.workspace_daily_volume(gold(spark, tables_dir))

@@ -61,6 +61,8 @@ SQL_CASES = [
     ("workspace_size_mix", A.workspace_size_mix, A.WORKSPACE_SIZE_MIX_SQL),
     ("reprocessing_queue", A.reprocessing_queue, A.REPROCESSING_QUEUE_SQL),
     ("status_labels", A.status_labels, A.STATUS_LABELS_SQL),
+    ("gold_freshness", A.gold_freshness, A.GOLD_FRESHNESS_SQL),
+    ("workspace_daily_volume", A.workspace_daily_volume, A.WORKSPACE_DAILY_VOLUME_SQL),
 ]
 
 

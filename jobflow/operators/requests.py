@@ -344,8 +344,12 @@ def _dated_pages(dreq: DataFrame, pts: DataFrame, first: Column, last: Column) -
         "id_enriquecimento", "data_criacao", *_KEY,
         F.explode(F.array(*[F.struct(F.lit(u).alias("_unit"), _trunc(F.col("data_criacao"), u).alias("_b")) for u, _ in _UNITS])).alias("x"),
     ).select("id_enriquecimento", "data_criacao", *_KEY, "x.*")
-    ranked = row_number_within(bucketed, _KEY + ["_unit", "_b"], [F.col("id_enriquecimento").asc()], name="_rk")
-    sizes = bucketed.groupBy(*_KEY, "_unit", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Only buckets some request uses as a whole bucket need sizes and ranks.
+    bk = _KEY + ["_unit", "_b"]
+    needed = whole.select(*[F.col(c).alias(f"_w{c}") for c in bk]).distinct()
+    used = bucketed.join(needed, [bucketed[c].eqNullSafe(needed[f"_w{c}"]) for c in bk], "left_semi")
+    ranked = row_number_within(used, bk, [F.col("id_enriquecimento").asc()], name="_rk")
+    sizes = used.groupBy(*bk).agg(F.count(F.lit(1)).alias("_n"))
     sz = sizes.select(*[F.col(c).alias(f"_z{c}") for c in _KEY + ["_unit", "_b"]], "_n")
     w = whole.join(sz, [whole[c].eqNullSafe(sz[f"_z{c}"]) for c in _KEY + ["_unit", "_b"]])
     w = w.select("request_id", *_KEY, "_unit", "_b", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_e").cast("long"), F.col("_n")))).alias("_rk"))

@@ -111,3 +111,24 @@ def test_payload_checks_first_failing_reason(spark):
     # A malformed page meta does not fail the refresh transform.
     good = spark.createDataFrame([rows[7]], schemas.BRONZE)
     assert to_gold(good, "2024-04-01 00:00:00", strict=True).count() == 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, edge_bronze):
+    from jobflow.operators.analytics import job_report, serialize_jobs
+
+    def run():
+        g = to_gold(edge_bronze, "2024-04-01 00:00:00")
+        return (
+            sorted(tuple(r) for r in g.collect()),
+            sorted(tuple(r) for r in serialize_jobs(g).collect()),
+            sorted(tuple(r) for r in job_report(g).collect()),
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

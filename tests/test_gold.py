@@ -119,9 +119,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, edge_bronze):
     def run():
         g = to_gold(edge_bronze, "2024-04-01 00:00:00")
         return (
-            sorted(tuple(r) for r in g.collect()),
-            sorted(tuple(r) for r in serialize_jobs(g).collect()),
-            sorted(tuple(r) for r in job_report(g).collect()),
+            sorted((tuple(r) for r in g.collect()), key=repr),
+            sorted((tuple(r) for r in serialize_jobs(g).collect()), key=repr),
+            sorted((tuple(r) for r in job_report(g).collect()), key=repr),
         )
 
     before = spark.conf.get("spark.sql.session.timeZone")

@@ -36,10 +36,11 @@ def _winner_updates(store: TableStore, batch: DataFrame, now: str) -> DataFrame:
     """Bronze rows to upsert for the runs this micro-batch touched, keeping
     only records that arrived later than the stored winner of their id."""
     spark = store.spark
-    runs = batch.select("execution_id").distinct()
+    # The runs a micro-batch touches are a handful; as a literal filter they
+    # prune the run-partitioned log to those runs' folders.
+    runs = [r[0] for r in batch.select("execution_id").distinct().collect()]
     log = spark.read.schema(schemas.PAGE_FETCHES).parquet(store.append_path(FETCH_LOG))
-    # The touched runs are a handful per micro-batch: a bounded broadcast.
-    touched = log.join(F.broadcast(runs), "execution_id", "left_semi")
+    touched = log.where(F.col("execution_id").isin(runs))
     cand = latest_per_id(crawl_records(touched))
     prev = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
     j = cand.join(prev.withColumnsRenamed({"fetch_id": "_pf", "position": "_pp"}), "id", "left")
@@ -54,7 +55,9 @@ def _apply(store: TableStore, batch: DataFrame, batch_id: int, now: str | None,
     run_id = str(1_000_000_000 + batch_id)
     log.record(run_id, "pipeline", RUN_RUNNING)
     try:
-        batch.write.mode("append").parquet(store.append_path(FETCH_LOG))
+        # Partitioned by run: re-reading the runs a micro-batch touched
+        # prunes the log to their folders.
+        batch.write.mode("append").partitionBy("execution_id").parquet(store.append_path(FETCH_LOG))
         upd = _winner_updates(store, batch, now).persist()
         payload = F.concat(
             F.lit('{"data": '), F.col("record"), F.lit(', "meta": '), F.coalesce(F.col("meta_json"), F.lit("null")), F.lit("}")

@@ -160,15 +160,25 @@ def _days_before(days: DataFrame, q: DataFrame) -> DataFrame:
     return j.select("_qid", acc.cast("long").alias("_acc"))
 
 
-def answer_search_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
+def gold_points(gold: DataFrame) -> DataFrame:
+    """Gold counted per filter level, key and creation time, checkpointed to
+    the shared folder: the lookup table of ``answer_search_requests``, worth
+    building once when many batches of requests are answered against the
+    same gold."""
+    shared_dir(gold.sparkSession)
+    return _gold_points(gold).checkpoint(eager=True)
+
+
+def answer_search_requests(requests: DataFrame, gold: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Match count of every valid request, 0 when nothing matches.
 
     The normalised requests and the gold points are each read by several
     branches of the plan, so both are checkpointed once to the shared folder
-    instead of being recomputed from the scans per branch."""
+    instead of being recomputed from the scans per branch; ``points`` may be
+    passed in from ``gold_points`` to reuse them across calls."""
     shared_dir(requests.sparkSession)
     req = _request_level(valid_requests(requests)).checkpoint(eager=True)
-    pts = _gold_points(gold).checkpoint(eager=True)
+    pts = points if points is not None else gold_points(gold)
 
     undated = req.where(~F.col("dated"))
     totals = pts.groupBy(*_KEY).agg(F.sum("n").alias("total"))

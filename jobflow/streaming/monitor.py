@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobflow import schemas
 from jobflow.operators.crawl import parse_fetches
 from jobflow.operators.merge import replace_by_key
-from jobflow.operators.requests import answer_search_requests, invalid_search_requests
+from jobflow.operators.requests import answer_search_requests, gold_points, invalid_search_requests
 from jobflow.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
 from jobflow.sources.tables import TableStore
 
@@ -165,8 +165,11 @@ def start_search_answers(
     go to ``search_rejected`` with the reason.  Upserts by request id make a
     replayed micro-batch harmless."""
 
+    # Gold is fixed for the stream: count it per filter key once.
+    points = gold_points(gold)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ans = answer_search_requests(batch, gold)
+        ans = answer_search_requests(batch, gold, points)
         cur = store.read(ANSWERS, spark.createDataFrame([], "request_id BIGINT, matches BIGINT").schema)
         store.write(ANSWERS, replace_by_key(cur, ans, "request_id"))
         bad = invalid_search_requests(batch)

@@ -43,9 +43,15 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def global_row_number(
-    df: DataFrame, order: list[Column], name: str = "row_number", partitions: int | None = None
+    df: DataFrame,
+    order: list[Column],
+    name: str = "row_number",
+    partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
+    """Add ``name``: the 1-based position of each row in ``order``; with
+    ``total``, also a column of that name holding the row count (known from
+    the per-partition counts, so no separate count is needed).
 
     The order must be total (unique keys) for the numbering to be
     deterministic.
@@ -62,13 +68,16 @@ def global_row_number(
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task window over it is bounded.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_off") + local + F.lit(1))
-        .drop("_pid", "_mid", "_off")
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy()).alias("_tot"),
     )
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + local + F.lit(1))
+    if total:
+        out = out.withColumn(total, F.col("_tot"))
+    return out.drop("_pid", "_mid", "_off", "_tot")
 
 
 def top_rows(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:

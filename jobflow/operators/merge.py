@@ -45,8 +45,12 @@ def batch_checks(inserts: DataFrame, source: DataFrame) -> DataFrame:
     """Per insert batch: row count and the reason found without looking at
     other batches (null id, repeated id, id already in the source)."""
     per_id = inserts.groupBy("insert_batch", "id").agg(F.count(F.lit(1)).alias("n"))
-    src = source.select("id").distinct().withColumn("_in_src", F.lit(True))
-    flagged = per_id.join(src, "id", "left")
+    # Probe the (large) source with the (small) set of inserted ids: a semi
+    # join whose small side adaptive execution can broadcast, so the source
+    # id column is scanned without being shuffled.
+    offered = inserts.where(F.col("id").isNotNull()).select("id").distinct()
+    known = source.select("id").join(offered, "id", "left_semi").distinct().withColumn("_in_src", F.lit(True))
+    flagged = per_id.join(known, "id", "left")
     return flagged.groupBy("insert_batch").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.max(F.col("id").isNull()).alias("has_null"),

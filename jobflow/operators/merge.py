@@ -33,6 +33,25 @@ def merge_by_key(target: DataFrame, updates: DataFrame, key: str, preserve: tupl
     return j.select(out)
 
 
+def merge_few_by_key(target: DataFrame, updates: DataFrame, key: str, preserve: tuple[str, ...] = ()) -> DataFrame:
+    """``merge_by_key`` for an update set much smaller than the target (a
+    micro-batch): target rows are kept with an anti join and the preserved
+    columns fetched with a semi join, both keyed by the update ids, which
+    adaptive execution broadcasts when they are small, so the target is
+    scanned but not shuffled.  Same result as ``merge_by_key``."""
+    ids = updates.select(key).distinct()
+    kept = target.join(ids, key, "left_anti")
+    if preserve:
+        old = target.join(ids, key, "left_semi").select(key, *[F.col(c).alias(f"_old_{c}") for c in preserve])
+        upd = updates.join(old, key, "left")
+        upd = upd.select(
+            *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in target.columns]
+        )
+    else:
+        upd = updates.select(*target.columns)
+    return kept.unionByName(upd)
+
+
 def replace_by_key(target: DataFrame, updates: DataFrame, target_key: str, update_key: str | None = None) -> DataFrame:
     """Target rows whose key is not in ``updates``, plus all of ``updates``
     (same columns): an anti join and a union, no per-column merge."""

@@ -20,7 +20,7 @@ from jobflow import schemas
 from jobflow.operators.analytics import overview
 from jobflow.operators.crawl import crawl_records, latest_per_id
 from jobflow.operators.gold import to_gold
-from jobflow.operators.merge import merge_by_key, replace_by_key
+from jobflow.operators.merge import merge_few_by_key, replace_by_key
 from jobflow.plans import refresh as RF
 from jobflow.plans.runlog import RunLog
 from jobflow.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
@@ -43,6 +43,9 @@ def _winner_updates(store: TableStore, batch: DataFrame, now: str) -> DataFrame:
     touched = log.where(F.col("execution_id").isin(runs))
     cand = latest_per_id(crawl_records(touched))
     prev = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
+    # Probe the stored winners with the candidates' ids (small, broadcastable)
+    # rather than shuffling every stored winner.
+    prev = prev.join(cand.select("id"), "id", "left_semi")
     j = cand.join(prev.withColumnsRenamed({"fetch_id": "_pf", "position": "_pp"}), "id", "left")
     newer = F.col("_pf").isNull() | (F.struct("fetch_id", "position") > F.struct(F.col("_pf"), F.col("_pp")))
     return j.where(newer).drop("_pf", "_pp")
@@ -69,7 +72,7 @@ def _apply(store: TableStore, batch: DataFrame, batch_id: int, now: str | None,
             "execution_id", F.col("page").cast("int").alias("source_page"),
         )
         bronze = store.read(BRONZE, schemas.BRONZE)
-        store.write(BRONZE, merge_by_key(bronze, rows, "id", preserve=("dw_ingested_at",)), sort_within=["id"])
+        store.write(BRONZE, merge_few_by_key(bronze, rows, "id", preserve=("dw_ingested_at",)), sort_within=["id"])
         winners = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
         store.write(WINNERS, replace_by_key(winners, upd.select("id", "fetch_id", "position"), "id"))
         if with_gold:

@@ -63,3 +63,11 @@ def test_merge_by_key_preserves(spark):
     u = spark.createDataFrame([("b", 3, 99), ("c", 4, 99)], "k STRING, v INT, first INT")
     got = sorted(tuple(r) for r in M.merge_by_key(t, u, "k", preserve=("first",)).collect())
     assert got == [("a", 1, 10), ("b", 3, 20), ("c", 4, 99)]
+
+
+def test_merge_few_equals_merge(spark):
+    t = spark.createDataFrame([(f"k{i}", i, i * 10) for i in range(50)], "k STRING, v INT, first INT")
+    u = spark.createDataFrame([("k3", 300, 1), ("k7", 700, 1), ("new", 1, 1)], "k STRING, v INT, first INT")
+    a = sorted(tuple(r) for r in M.merge_by_key(t, u, "k", preserve=("first",)).collect())
+    b = sorted(tuple(r) for r in M.merge_few_by_key(t, u, "k", preserve=("first",)).collect())
+    assert a == b and ("k3", 300, 30) in a and ("new", 1, 1) in a

@@ -27,12 +27,16 @@ def to_gold(spark: SparkSession, tables_dir: str, now: str | None = AS_OF) -> Da
 
 
 def ingest_pages(spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None) -> DataFrame:
+    """Upsert the landed pages' accepted records into bronze (last arrival
+    wins, first-seen time kept) as a new version, recording the run."""
     store = fresh_store(spark, "ingest_pages", root)
     bronze, _ = RF.ingest(store, table(spark, tables_dir, "page_fetches"), table(spark, tables_dir, "bronze_jobs"), now)
     return bronze
 
 
 def refresh_gold(spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None) -> DataFrame:
+    """Rebuild gold from all of bronze and upsert it by job id as a new
+    version; a bad payload fails the job and leaves gold unchanged."""
     store = fresh_store(spark, "refresh_gold", root)
     gold, _ = RF.refresh(store, table(spark, tables_dir, "bronze_jobs"), table(spark, tables_dir, "gold_jobs"), now)
     return gold
@@ -41,6 +45,8 @@ def refresh_gold(spark: SparkSession, tables_dir: str, now: str | None = AS_OF,
 def incremental_gold_refresh(
     spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None
 ) -> DataFrame:
+    """Refresh gold only from bronze rows written after the last gold load
+    (or not yet in gold); other rows keep their values and load times."""
     store = fresh_store(spark, "incremental_gold_refresh", root)
     gold, _ = RF.incremental_refresh(
         store, table(spark, tables_dir, "bronze_jobs"), table(spark, tables_dir, "gold_jobs"), now
@@ -51,6 +57,8 @@ def incremental_gold_refresh(
 def run_scheduled_refresh(
     spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None
 ) -> DataFrame:
+    """Ingest, then refresh gold from the new bronze, inside one recorded
+    run whose counter is the gold row count; on failure nothing changes."""
     store = fresh_store(spark, "run_scheduled_refresh", root)
     return RF.run_scheduled_refresh(
         store,
@@ -62,6 +70,7 @@ def run_scheduled_refresh(
 
 
 def gold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows that differ from what their bronze record gives, with the columns."""
     return Q.gold_drift(table(spark, tables_dir, "bronze_jobs"), table(spark, tables_dir, "gold_jobs"))
 
 
@@ -75,6 +84,7 @@ def bronze_payload_check(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def schemas_quarantine():
+    """Schema of the quarantine table: failing bronze id and its reason."""
     from pyspark.sql import types as T
 
     return T.StructType([T.StructField("id", T.StringType()), T.StructField("reason", T.StringType())])
@@ -113,4 +123,5 @@ def source_to_gold(spark: SparkSession, tables_dir: str, now: str | None = AS_OF
 
 
 def overview_from_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Overview counts over the gold table built from the upstream table."""
     return A.overview(source_to_gold(spark, tables_dir, root=root))

@@ -32,14 +32,17 @@ def _workspace_arg(g: DataFrame, workspace_id: str | None) -> str | None:
 def filter_created(
     spark: SparkSession, tables_dir: str, start: str | None = "2026-03-02T00:00:00-03:00", end: str | None = "2026-03-09"
 ) -> DataFrame:
+    """Gold jobs created within both bounds (offsets dropped)."""
     return S.filter_created(gold(spark, tables_dir), start, end)
 
 
 def filter_status(spark: SparkSession, tables_dir: str, status: str | None = "concluido") -> DataFrame:
+    """Gold jobs whose status equals the upper-cased argument."""
     return S.filter_status(gold(spark, tables_dir), status)
 
 
 def filter_workspace(spark: SparkSession, tables_dir: str, workspace_id: str | None = BUSIEST) -> DataFrame:
+    """Gold jobs of one workspace, id typed in any UUID spelling."""
     g = gold(spark, tables_dir)
     return S.filter_workspace(g, _workspace_arg(g, workspace_id))
 
@@ -52,6 +55,7 @@ def search_jobs(
     status: str | None = "falhou",
     workspace_id: str | None = BUSIEST,
 ) -> DataFrame:
+    """The AND of whichever search filters are given."""
     g = gold(spark, tables_dir)
     return S.search_jobs(g, start, end, status, _workspace_arg(g, workspace_id))
 
@@ -66,6 +70,7 @@ def page_results(
     status: str | None = "falhou",
     workspace_id: str | None = BUSIEST,
 ) -> DataFrame:
+    """One page of a search result in job-id order, with positions."""
     g = gold(spark, tables_dir)
     found = S.search_jobs(g, start, end, status, _workspace_arg(g, workspace_id))
     return S.page_results(found, page, size)
@@ -86,20 +91,25 @@ def serialize_jobs(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def canonical_workspace_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical form (or not a UUID) of each logged search's workspace id."""
     return R.canonical_workspace_ids(table(spark, tables_dir, "search_requests"))
 
 
 def relabel_search_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged search bounds parsed to wall-time timestamps, with validity."""
     return R.relabel_search_bounds(table(spark, tables_dir, "search_requests"))
 
 
 def invalid_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches the service would reject, with the reason."""
     return R.invalid_search_requests(table(spark, tables_dir, "search_requests"))
 
 
 def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match count of every valid logged search."""
     return R.answer_search_requests(table(spark, tables_dir, "search_requests"), gold(spark, tables_dir))
 
 
 def search_request_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requested result page of every valid logged search."""
     return R.search_request_pages(table(spark, tables_dir, "search_requests"), gold(spark, tables_dir))

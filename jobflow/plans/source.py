@@ -11,32 +11,40 @@ from jobflow.plans.common import gold, table
 
 
 def source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upstream job table under its declared schema."""
     return table(spark, tables_dir, "source_jobs")
 
 
 def export_pages(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The upstream table as page envelopes in id order."""
     return P.export_pages(source(spark, tables_dir), limit)
 
 
 def page_meta(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """Meta of every page of the upstream table, one past the end included."""
     return P.page_meta(source(spark, tables_dir), limit)
 
 
 def page_by_id(spark: SparkSession, tables_dir: str, page: int = 3, limit: int = 100) -> DataFrame:
+    """One page of upstream jobs in id order."""
     return P.page_by_id(source(spark, tables_dir), page, limit)
 
 
 def assign_pages(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """Each upstream job's page and position in id order."""
     return P.assign_pages(source(spark, tables_dir).select("id"), limit).select("id", "page", "position")
 
 
 def insert_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted or rejected (with reason) for every insert batch, in order."""
     return M.insert_batch_verdicts(table(spark, tables_dir, "job_inserts"), source(spark, tables_dir))
 
 
 def append_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upstream table with every accepted insert batch appended."""
     return M.append_jobs(source(spark, tables_dir), table(spark, tables_dir, "job_inserts"))
 
 
 def source_gold_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job ids found only in the upstream table or only in gold."""
     return Q.source_gold_gap(source(spark, tables_dir), gold(spark, tables_dir))

@@ -96,11 +96,15 @@ def search_jobs(
     return filter_workspace(out, workspace_id)
 
 
+# Page sizes the dashboard's pager offers.
+PAGE_SIZES = (5, 10, 20)
+
+
 def page_results(jobs: DataFrame, page: int, size: int) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` of ``jobs`` in job-id order,
-    with their 1-based ``position``."""
-    if page < 1 or size < 1:
-        raise ValueError("page must be >= 1 and size >= 1")
+    with their 1-based ``position``; ``size`` is one the pager offers."""
+    if page < 1 or size not in PAGE_SIZES:
+        raise ValueError(f"page must be >= 1 and size one of {PAGE_SIZES}")
     lo, hi = (page - 1) * size + 1, page * size
     order = [F.col("id_enriquecimento").asc()]
     if hi <= 100_000:

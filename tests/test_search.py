@@ -41,6 +41,9 @@ def test_search_and_paging(edge_gold):
     assert [r["position"] for r in page] == [6, 7, 8, 9, 10]
     assert [int(r["id_enriquecimento"][-12:]) for r in page] == [6, 7, 8, 9, 10]
     assert S.page_results(edge_gold, 4, 5).count() == 0
+    for page, size in ((0, 5), (1, 7)):
+        with pytest.raises(ValueError):
+            S.page_results(edge_gold, page, size)
 
 
 def test_bad_bounds_raise(edge_gold):

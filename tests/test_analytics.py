@@ -100,3 +100,18 @@ def test_approximations_hold_their_bounds(spark, data_dir):
         lo = sum(1 for x in vals if x < v) + 1
         hi = sum(1 for x in vals if x <= v)
         assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+def test_serialized_json_writes_nulls(spark, data_dir, scratch):
+    import glob
+    import json
+
+    from jobflow.plans import search as plans_search
+
+    out = os.path.join(scratch, "jobs_json")
+    back = plans_search.serialize_jobs(spark, os.path.join(data_dir, "odd"), out=out)
+    lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*.json")) for line in open(f)]
+    assert len(lines) == back.count() == read_input(spark, os.path.join(data_dir, "odd"), "gold_jobs").count()
+    assert all(len(doc) == 14 for doc in lines)
+    assert any(v is None for doc in lines for v in doc.values())
+    assert all(doc["data_criacao"] is None or doc["data_criacao"].endswith("Z") for doc in lines)

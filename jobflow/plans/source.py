@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
-from jobflow.plans.common import gold, table
+from jobflow.plans.common import fresh_store, gold, table
 
 
 def source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,9 +15,14 @@ def source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "source_jobs")
 
 
-def export_pages(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
-    """The upstream table as page envelopes in id order."""
-    return P.export_pages(source(spark, tables_dir), limit)
+def export_pages(spark: SparkSession, tables_dir: str, limit: int = 100, out: str | None = None) -> DataFrame:
+    """The upstream table as page envelopes in id order; each page is also
+    written as one JSON document (null fields written out) per line of text
+    files under ``out`` (default: a new folder under the shared folder)."""
+    pages = P.export_pages(source(spark, tables_dir), limit)
+    path = out or fresh_store(spark, "export_pages").table_dir("pages")
+    P.page_documents(pages).select("body").write.mode("errorifexists").text(path)
+    return pages
 
 
 def page_meta(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:

@@ -67,3 +67,18 @@ def test_row_number_within_groups_with_a_hot_key(spark, parts):
         groups.setdefault(x["g"], []).append((x["k"], x["r"]))
     for g, rows in groups.items():
         assert [r for _, r in sorted(rows)] == list(range(1, len(rows) + 1)), g
+
+
+def test_export_job_writes_one_document_per_page(spark, data_dir, scratch):
+    import glob
+    import json
+    import os
+
+    from jobflow.plans import source as plans_source
+
+    out = os.path.join(scratch, "pages")
+    pages = plans_source.export_pages(spark, os.path.join(data_dir, "sf0.001"), out=out).collect()
+    docs = [json.loads(line) for f in glob.glob(os.path.join(out, "*.txt")) for line in open(f)]
+    assert sorted(d["meta"]["current_page"] for d in docs) == sorted(p["current_page"] for p in pages)
+    assert all(set(r) == {"id", "id_workspace", "workspace_name", "total_contacts", "contact_type", "status", "created_at", "updated_at"} for d in docs for r in d["data"])
+    assert sum(len(d["data"]) for d in docs) == sum(p["items_per_page"] for p in pages)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobflow import schemas
 from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
@@ -45,9 +46,17 @@ def insert_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.insert_batch_verdicts(table(spark, tables_dir, "job_inserts"), source(spark, tables_dir))
 
 
-def append_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The upstream table with every accepted insert batch appended."""
-    return M.append_jobs(source(spark, tables_dir), table(spark, tables_dir, "job_inserts"))
+def append_jobs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Judge every insert batch before writing, commit the verdicts (rejected
+    batches with their reason) and the upstream table with the accepted
+    batches appended as new versions, and return the new table."""
+    store = fresh_store(spark, "append_jobs", root)
+    src, ins = source(spark, tables_dir), table(spark, tables_dir, "job_inserts")
+    verdicts = M.insert_batch_verdicts(ins, src)
+    store.write("verdicts", verdicts)
+    committed = store.read("verdicts", verdicts.schema)
+    store.write("source", M.append_jobs(src, ins, committed), sort_within=["id"])
+    return store.read("source", schemas.SOURCE)
 
 
 def source_gold_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jobflow.llm.notes import shuffle_partitions
+from jobflow.llm.notes import NOTES_DDL, pack_notes, shuffle_partitions
 from jobflow.llm.words import text_chunks
 
 #: Hashes that a task gathers before it sends them on.
 BLOCK_HASHES = 3_000_000
 
 PACKED = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
-NOTES = pa.schema([("doc_id", pa.int64()), ("note", pa.binary())])
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -77,18 +76,16 @@ def pack_block(ids: np.ndarray, hashes: np.ndarray, parts: int, later: bool, blo
     return pa.RecordBatch.from_pylist(rows, schema=PACKED)
 
 
-def note_batches(ids: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def hash_notes(ids: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A note for each document with all its hashes."""
     order = np.argsort(ids, kind="stable")
     ids, hashes = ids[order], hashes[order]
     starts = run_starts(ids)
-    ends = np.append(starts[1:], len(ids))
-    for at in range(0, len(starts), 10_000):
-        a, b = starts[at : at + 10_000], ends[at : at + 10_000]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary())], schema=NOTES)
+    return pack_notes(ids[starts], [hashes[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(ids)))], parts)
 
 
 def repeated_hashes(texts: DataFrame, hashes_of: Callable, later: bool) -> DataFrame:
-    """Notes (doc_id, note) with the hashes that repeat, as packed uint64.
+    """Notes with the hashes that repeat, as packed uint64.
 
     `hashes_of(texts)` gives for a list of texts all hashes in order and their
     number by text. With `later`, only documents that do not have the smallest
@@ -115,13 +112,13 @@ def repeated_hashes(texts: DataFrame, hashes_of: Callable, later: bool) -> DataF
                 ids = np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.uint32))
                 hashes = np.frombuffer(row["hashes"], np.uint64)
                 if row["settled"]:
-                    yield from note_batches(ids, hashes)
+                    yield hash_notes(ids, hashes, parts)
                 else:
                     held.append((ids, hashes))
         if held:
             ids, hashes = map(np.concatenate, zip(*held))
             repeats, _ = judge(hashes, ids, later)
-            yield from note_batches(ids[repeats], hashes[repeats])
+            yield hash_notes(ids[repeats], hashes[repeats], parts)
 
     packed = texts.mapInArrow(send, "part int, settled boolean, ids binary, counts binary, hashes binary")
-    return packed.repartitionById(parts, "part").mapInArrow(answer, "doc_id long, note binary")
+    return packed.repartitionById(parts, "part").mapInArrow(answer, NOTES_DDL)

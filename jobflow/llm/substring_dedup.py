@@ -13,9 +13,8 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobflow.llm.notes import NO_ID, keyed_texts, with_notes
+from jobflow.llm.notes import keyed_texts, with_notes, without_no_id
 from jobflow.llm.repeats import repeated_hashes
 from jobflow.llm.words import covered, ranges, split_words, text_chunks, window_hashes
 
@@ -40,7 +39,7 @@ def cut_words(width: int):
             drop = {}
             for k, i in enumerate(noted):
                 own = hashes[ends[k] - counts[k] : ends[k]]
-                starts = np.flatnonzero(np.isin(own, np.frombuffer(b"".join(notes[i]), np.uint64)))
+                starts = np.flatnonzero(np.isin(own, np.frombuffer(notes[i], np.uint64)))
                 drop[i] = covered(starts, width, int(words.first[k + 1] - words.first[k]))
             kept, n_words, n_removed = [], [], []
             for i, text in enumerate(texts):
@@ -75,4 +74,4 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
 
     notes = repeated_hashes(texts, windows, later=True)
     out = with_notes(texts, notes).mapInArrow(cut_words(width), "doc_id long, n_words long, n_removed long, text string")
-    return out.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+    return without_no_id(out)

@@ -15,10 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobflow.llm.notes import NO_ID, keyed_texts, shuffle_partitions, with_notes
-from jobflow.llm.repeats import NOTES, repeated_hashes, run_starts
+from jobflow.llm.notes import NOTES_DDL, keyed_texts, pack_notes, shuffle_partitions, with_notes, without_no_id
+from jobflow.llm.repeats import repeated_hashes, run_starts
 from jobflow.llm.suffixes import Suffixes
 from jobflow.llm.words import BYTE_VALUES, mix, powers, prefix_sums, ranges, slice_hashes, text_chunks
 
@@ -93,7 +92,7 @@ def stretches(length: int, parts: int):
                 seeds = grams.seeds[grams.first[i] : grams.first[i] + grams.counts[i]]
                 starts = run_starts(seeds)
                 ends = np.append(starts[1:], len(seeds))
-                chosen = np.isin(seeds[starts], np.frombuffer(b"".join(notes[i]), np.uint64))
+                chosen = np.isin(seeds[starts], np.frombuffer(notes[i], np.uint64))
                 for seed, a, b in zip(seeds[starts[chosen]].view(np.int64).tolist(), starts[chosen].tolist(), ends[chosen].tolist()):
                     text = texts[i][a : b + length - 1]
                     places = held[seed, text]
@@ -123,8 +122,9 @@ def true_runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
-def find_repeats(length: int):
-    """Notes for each document: its tag, and the ranges where repeats start."""
+def find_repeats(length: int, parts: int):
+    """Notes for each document: the number of 8-byte values that follow, its tag,
+    and the ranges where repeats start."""
 
     def settle(groups: list[dict[bytes, list]]) -> Iterator[pa.RecordBatch]:
         texts = [t for g in groups for t in g]
@@ -136,9 +136,12 @@ def find_repeats(length: int):
             if len(runs):
                 for doc_id, tag, start in places.tolist():
                     notes[doc_id, tag].append(runs + start)
-        ids = [k[0] for k in notes]
-        bodies = [np.uint64(k[1]).tobytes() + np.concatenate(v).astype(np.int64).tobytes() for k, v in notes.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(bodies, pa.binary())], schema=NOTES)
+        ids = np.array([k[0] for k in notes], np.int64)
+        bodies = []
+        for (_, tag), runs in notes.items():
+            runs = np.concatenate(runs).astype(np.int64)
+            bodies.append(np.array([runs.size + 1, tag], np.uint64).tobytes() + runs.tobytes())
+        yield pack_notes(ids, bodies, parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = defaultdict(lambda: defaultdict(list))
@@ -158,6 +161,17 @@ def find_repeats(length: int):
     return run
 
 
+def own_runs(notes: bytes, tag: np.uint64) -> list[np.ndarray]:
+    """The ranges noted for the text with this tag."""
+    values, at, found = np.frombuffer(notes, np.int64), 0, []
+    while at < len(values):
+        end = at + 1 + int(values[at])
+        if values[at + 1].view(np.uint64) == tag:
+            found.append(values[at + 2 : end].reshape(-1, 2))
+        at = end
+    return found
+
+
 def cut_bytes(length: int):
     """Drop the bytes that repeated strings cover."""
 
@@ -168,8 +182,8 @@ def cut_bytes(length: int):
                 runs = []
                 if notes:
                     raw = np.frombuffer(text + b"\0", np.uint8)
-                    tag = slice_hashes(prefix_sums(BYTE_VALUES[raw]), np.array([0]), np.array([len(raw)])).tobytes()
-                    runs = [np.frombuffer(n[8:], np.int64).reshape(-1, 2) for n in notes if n[:8] == tag]
+                    tag = slice_hashes(prefix_sums(BYTE_VALUES[raw]), np.array([0]), np.array([len(raw)]))[0]
+                    runs = own_runs(notes, tag)
                 if runs:
                     change = np.zeros(len(text) + 1, np.int64)
                     runs = np.concatenate(runs)
@@ -204,8 +218,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200) -> DataFram
     texts = keyed_texts(documents)
     parts = shuffle_partitions(documents.sparkSession)
     seeds = repeated_hashes(texts, lambda chunk: Grams(chunk, length).places(), later=False)
-    marked = with_notes(texts, seeds).where(F.col("notes").isNotNull())
+    marked = with_notes(texts, seeds, "inner")
     packed = marked.mapInArrow(stretches(length, parts), "part int, seed long, text binary, places binary")
-    notes = packed.repartitionById(parts, "part").mapInArrow(find_repeats(length), "doc_id long, note binary")
+    notes = packed.repartitionById(parts, "part").mapInArrow(find_repeats(length, parts), NOTES_DDL)
     out = with_notes(texts, notes).mapInArrow(cut_bytes(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+    return without_no_id(out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.llm.personal_data import PATTERNS, count_spans, find_personal_data, span_list
 from jobflow.llm.suffix_dedup import remove_repeated_strings
 from jobflow.llm.substring_dedup import remove_repeated_passages
 
@@ -25,3 +26,11 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed runs and the hash of the bytes that are left."""
     left = remove_repeated_strings(documents(spark, tables_dir), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a hash of the pattern
+    spans, and all spans."""
+    found = find_personal_data(documents(spark, tables_dir))
+    counts = [count_spans(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

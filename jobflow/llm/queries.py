@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.llm.language_id import identify_languages
+from jobflow.llm.language_model import score_texts
 from jobflow.llm.personal_data import PATTERNS, count_spans, find_personal_data, span_list
 from jobflow.llm.suffix_dedup import remove_repeated_strings
 from jobflow.llm.substring_dedup import remove_repeated_passages
@@ -34,3 +36,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(documents(spark, tables_dir))
     counts = [count_spans(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def fold(divisor: int) -> Column:
+    """The part, 0 to divisor - 1, that a document falls into by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    return identify_languages(documents(spark, tables_dir), fold(4) == 2).drop("accepted")
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under a word model learned from six
+    sevenths of them."""
+    return score_texts(documents(spark, tables_dir), fold(7) == 2)

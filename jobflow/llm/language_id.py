@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.llm.repeats import run_starts
-from jobflow.llm.words import mix, split_words, text_chunks, window_hashes
+from jobflow.llm.words import look_up, mix, split_words, text_chunks, window_hashes
 
 #: Characters of context, and the one predicted.
 ORDER = 4
@@ -52,12 +52,6 @@ def context_sizes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return at - spaces[np.searchsorted(spaces, at) - 1]
 
 
-def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a sorted table, and whether the key is there."""
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, (table[at] == keys) if len(table) else np.zeros(len(keys), bool)
-
-
 class CharacterModels:
     """Models of several languages, trained on (language, text) samples."""
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.llm.decontaminate import find_items
 from jobflow.llm.language_id import identify_languages
 from jobflow.llm.language_model import score_texts
+from jobflow.llm.packing import pack_documents
 from jobflow.llm.personal_data import PATTERNS, count_spans, find_personal_data, span_list
 from jobflow.llm.suffix_dedup import remove_repeated_strings
 from jobflow.llm.substring_dedup import remove_repeated_passages
+from jobflow.llm.top_k import nearest_by_product
+from jobflow.llm.toxicity import fit, score_toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +58,31 @@ def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of each document under a word model learned from six
     sevenths of them."""
     return score_texts(documents(spark, tables_dir), fold(7) == 2)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learned from labels of four fifths of them."""
+    texts, held_out = documents(spark, tables_dir), fold(5) == 0
+    network = fit(texts, spark.read.parquet(f"{tables_dir}/labels.parquet"), held_out)
+    scored = score_toxicity(texts.select("doc_id", "text"), network)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    packed = pack_documents(documents(spark, tables_dir), word_tokenizer(), size=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def word_tokenizer() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
+def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return nearest_by_product(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place and edits."""
+    return find_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

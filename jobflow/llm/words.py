@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 21
 #: ASCII white space: 0x09 to 0x0D and 0x20.
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All ASCII characters but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 _rng = np.random.default_rng(20)
 #: A random odd 64-bit value for each byte, and the same with A-Z as a-z.
@@ -86,11 +88,12 @@ class Words:
         return self.raw[self.starts[i] : self.ends[i]].tobytes()
 
 
-def split_words(texts: list[bytes], fold_case: bool = False) -> Words:
-    """Words `[^\\x20\\x09-\\x0D]+` of each text, with a 64-bit hash of each."""
+def split_words(texts: list[bytes], fold_case: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Words `[^\\x20\\x09-\\x0D]+` of each text, or what lies between other
+    `breaks`, with a 64-bit hash of each."""
     raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     space = np.ones(len(raw) + 1, bool)
-    np.take(SPACE, raw, out=space[1:])
+    np.take(breaks, raw, out=space[1:])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     hashes = mix(slice_hashes(prefix_sums((FOLDED_VALUES if fold_case else BYTE_VALUES)[raw]), starts, ends))
@@ -117,6 +120,12 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             at = end
 
 
+def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in a sorted table, and whether the key is there."""
+    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+    return at, (table[at] == keys) if len(table) else np.zeros(len(keys), bool)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each pair, one after another."""
     total = np.cumsum(lengths)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.llm.decontaminate import find_items
+from jobflow.llm.jaccard_join import link_similar
 from jobflow.llm.language_id import identify_languages
 from jobflow.llm.language_model import score_texts
 from jobflow.llm.packing import pack_documents
@@ -86,3 +87,8 @@ def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with its place and edits."""
     return find_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return link_similar(documents(spark, tables_dir), width=5, percent=75)

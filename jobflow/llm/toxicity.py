@@ -237,3 +237,17 @@ def score_toxicity(documents: DataFrame, network: Network | None) -> DataFrame:
             yield batch.append_column("toxicity", pa.array(network.score(texts)))
 
     return documents.mapInArrow(run, documents.withColumn("toxicity", F.lit(0.0)).schema)
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """The documents that a network learned from the labels scores under
+    `at_least`, unchanged; all of them if it has no labels to learn from."""
+    network = fit(documents, labels, F.lit(False))
+    if network is None:
+        return documents
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches):
+            yield batch.filter(pa.array(network.score(texts) < at_least))
+
+    return documents.mapInArrow(run, documents.schema)

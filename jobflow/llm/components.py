@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.selectExpr("b a", "a b"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) m")
-        large = both.where("b > a").join(least, "a").selectExpr("b a", "m b").where("a != b").distinct()
+        large = both.where("b > a").join(least, "a").selectExpr("b a", "m b").where("a != b")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = edges.select("e.*").where("a != b").distinct().checkpoint()

@@ -7,8 +7,8 @@ only documents of mostly repeated shingles are looked at; equal sets count once.
   it, by counting in how many lists they meet. This ties large groups of copies
   together without looking at their pairs.
 - The rest: a set stays open if it could still have a partner outside its group,
-  that is if enough of its lists reach into others. Open sets that share lists meet
-  in one task, where a T-occurrence search (DivideSkip) finds all their partners: it
+  that is if enough of its lists reach into others. Open sets that share one of their
+  rarest items meet in a task, where a T-occurrence search (DivideSkip) finds all their partners: it
   merges the short lists, and probes the long ones only for what has come up often
   enough.
 """
@@ -24,14 +24,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow.llm.components import connected_components
 from jobflow.llm.notes import NO_ID, NOTES_DDL, keyed_texts, merge_notes, pack_notes, shuffle_partitions, without_no_id
 from jobflow.llm.repeats import repeated_hashes, run_starts
 from jobflow.llm.words import mix, split_words, text_chunks, window_hashes
-from jobflow.session import new_workspace
+from jobflow.session import new_workspace, shared_dir
 
 #: (set, hash) pairs that a task gathers before it sends them on.
 BLOCK_PAIRS = 2_000_000
@@ -226,11 +226,10 @@ def partners(sets: list[list[int]], sizes: list[int], percent: int) -> Iterator[
                 yield i, j
 
 
-def search_cluster(percent: int):
+def search_together(percent: int):
     def run(table: pa.Table) -> pa.Table:
         keys = table.column("set").to_pylist()
         sets = [np.frombuffer(h, np.uint64).tolist() for h in table.column("open").to_pylist()]
-        # Lists that stay inside a group may hold a partner's items too, but only pairs across groups matter here.
         pairs = [(keys[i], keys[j]) for i, j in partners(sets, table.column("n_shingles").to_pylist(), percent)]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
@@ -261,16 +260,17 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     lists = likely.select("set", F.col("set").alias("component"), "hashes").mapInArrow(deal_pairs(parts), PAIRS_DDL).repartitionById(parts, "part")
     followed = lists.mapInArrow(meet_leaders(parts), NOTES_DDL).repartitionById(parts, "part").mapInArrow(follow_leaders(percent), "set long, leader long, shared long")
     both = followed.join(sizes, "set").join(sizes.selectExpr("set leader", "n_shingles n_leader"), "leader")
-    links = both.where(F.col("shared") * 100 >= percent * (F.col("n_shingles") + F.col("n_leader") - F.col("shared"))).selectExpr("set a", "leader b").checkpoint()
-    groups = connected_components(links)
+    links = both.where(F.col("shared") * 100 >= percent * (F.col("n_shingles") + F.col("n_leader") - F.col("shared"))).selectExpr("set a", "leader b")
+    groups = follow_to_root(links)
 
     grouped = likely.select("set", "hashes").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     lists = grouped.mapInArrow(deal_pairs(parts), PAIRS_DDL).repartitionById(parts, "part")
     open_ = lists.mapInArrow(open_lists(parts), NOTES_DDL).repartitionById(parts, "part").mapInArrow(merge_notes, "doc_id long, notes binary")
-    open_ = open_.selectExpr("doc_id set", "notes open").join(sizes, "set").where(F.length("open") / 8 * 100 >= percent * F.col("n_shingles")).checkpoint()
-    if not open_.isEmpty():
-        links = links.unionByName(open_links(open_, percent))
-        groups = connected_components(links)
+    open_ = open_.selectExpr("doc_id set", "notes open").join(sizes, "set").where(F.length("open") / 8 * 100 >= percent * F.col("n_shingles"))
+    open_ = open_.withColumn("least", F.ceil(F.col("n_shingles") * percent / 100)).checkpoint()
+    more = open_links(open_, percent)
+    if not more.isEmpty():
+        groups = connected_components(groups.selectExpr("node a", "component b").unionByName(more))
 
     members = rows.select("doc_id", "n_shingles", "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
     members = members.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")))
@@ -279,21 +279,49 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     return without_no_id(out).withColumn("component_id", F.when(F.col("component_id") != NO_ID, F.col("component_id")))
 
 
+def follow_to_root(links: DataFrame) -> DataFrame:
+    """(node, component) for links (a, b) that lead from each a to one smaller b: the
+    end of its chain. Each round halves the chains."""
+    shared_dir(links.sparkSession)
+    links = links.checkpoint()
+    while True:
+        onward = links.selectExpr("a b", "b onward")
+        links = links.join(onward, "b", "left").selectExpr("a", "coalesce(onward, b) b", "onward is not null moved").checkpoint()
+        if links.where("moved").isEmpty():
+            return links.selectExpr("a node", "b component")
+        links = links.select("a", "b")
+
+
 def open_links(open_: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among open sets; those that share lists meet in one task."""
-    spread = open_.mapInArrow(spread_hashes, "set long, hash long")
-    first = spread.groupBy("hash").agg(F.min("set").alias("first"))
-    clusters = connected_components(spread.join(first, "hash").selectExpr("set a", "first b").distinct())
+    """Links (a, b) among open sets.
+
+    With the rarest items first, partners share one of the first items of both: of
+    so many that the others alone are too few. Sets that are tied by such items meet
+    in one task; common items tie only sets together that have little else.
+    """
+    items = open_.mapInArrow(spread_hashes, "set long, item long, count long, least long")
+    times = items.groupBy("item").agg(F.count("*").alias("times"))
+    order = Window.partitionBy("set").orderBy("times", "item")
+    early = items.join(times, "item").withColumn("place", F.row_number().over(order))
+    early = early.where("place <= count - least + 1 and times > 1").select("set", "item").checkpoint()
+    first = early.groupBy("item").agg(F.min("set").alias("first"))
+    clusters = connected_components(early.join(first, "item").selectExpr("set a", "first b"))
     clustered = open_.join(clusters.withColumnRenamed("node", "set"), "set")
-    return clustered.groupBy("component").applyInArrow(search_cluster(percent), "a long, b long").checkpoint()
+    return clustered.groupBy("component").applyInArrow(search_together(percent), "a long, b long").checkpoint()
 
 
 def spread_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each item of each set, with the set's number of items and how many
+    of them a partner has at least."""
     for batch in batches:
-        hashes = [np.frombuffer(h, np.int64) for h in batch.column("open").to_pylist()]
-        if hashes:
-            sets = np.repeat(batch.column("set").to_numpy(), [len(h) for h in hashes])
-            yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate(hashes))], names=["set", "hash"])
+        items = [np.frombuffer(h, np.int64) for h in batch.column("open").to_pylist()]
+        if items:
+            count = np.array([len(h) for h in items])
+            least = batch.column("least").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(x, count)) if x is not None else pa.array(np.concatenate(items)) for x in (batch.column("set").to_numpy(), None, count, least)],
+                names=["set", "item", "count", "least"],
+            )
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobflow.llm.words import ranges
+
 #: Queries that are answered in one pass; their vectors go to all tasks.
 QUERY_BLOCK = 4096
 #: Lists that the components are dealt to.
@@ -28,11 +30,14 @@ SCORE_ROWS = 2048
 ENTRIES = "query_id long, vec_id long, score long"
 
 
-def matrix(vectors: list, width: int) -> np.ndarray:
+def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Whole numbers as rows; shorter vectors end in zeros, longer ones are cut."""
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, : len(v)] = v[:width]
+    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if (sizes == width).all():
+        return values.reshape(-1, width)
+    column = ranges(np.zeros(len(sizes), np.int64), sizes)
+    row, out = np.repeat(np.arange(len(sizes)), sizes), np.zeros((len(sizes), width))
+    out[row[column < width], column[column < width]] = values[column < width]
     return out
 
 
@@ -56,7 +61,7 @@ def scan(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, choose)
         for batch in batches:
             for at in range(0, batch.num_rows, SCORE_ROWS):
                 some = batch.slice(at, SCORE_ROWS)
-                ids, rows = some.column("vec_id").to_numpy(), matrix(some.column("vector").to_pylist(), width)
+                ids, rows = some.column("vec_id").to_numpy(), matrix(some.column("vector"), width)
                 for part in range(LISTS):
                     score = products(queries[:, part::LISTS], rows[:, part::LISTS])
                     yield entries(query_ids, ids, score, choose(score))
@@ -71,7 +76,7 @@ def resolve(vectors: DataFrame, found: DataFrame, query_ids: np.ndarray, queries
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = order[np.searchsorted(query_ids[order], batch.column("query_id").to_numpy())]
-            rows = matrix(batch.column("vector").to_pylist(), queries.shape[1])
+            rows = matrix(batch.column("vector"), queries.shape[1])
             exact = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1] < 2**53
             kind = np.float64 if exact else np.int64
             score = np.einsum("ij,ij->i", queries[at].astype(kind), rows.astype(kind)).astype(np.int64)
@@ -125,7 +130,7 @@ def nearest_by_product(embeddings: DataFrame, is_query: Column, k: int = 5, scal
         rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         if rows:
             width = max(len(r["vector"]) for r in rows)
-            found.append(search(vectors, np.array([r["vec_id"] for r in rows]), matrix([r["vector"] for r in rows], width), k))
+            found.append(search(vectors, np.array([r["vec_id"] for r in rows]), matrix(pa.array([r["vector"] for r in rows], pa.list_(pa.float64())), width), k))
     if not found:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     return reduce(DataFrame.unionByName, found).select("query_id", "rank", "vec_id", "score")

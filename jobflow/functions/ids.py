@@ -24,4 +24,5 @@ def canonical_uuid(c: Column) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
-    return F.when(s.rlike(r"^[0-9A-Fa-f]{32}$"), canon)
+    # `$` also matches before a last newline, which the length rules out.
+    return F.when(s.rlike(r"^[0-9A-Fa-f]{32}$") & (F.length(s) == 32), canon)

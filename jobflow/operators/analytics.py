@@ -311,10 +311,10 @@ def gold_freshness(gold: DataFrame) -> DataFrame:
     """How long jobs took to reach gold: per load date (of
     data_atualizacao_dw), the rows loaded, the mean and largest lag in
     minutes from the source update (data_atualizacao) to the load, and how
-    many loaded rows carried the 1970 placeholder of a missing update time
+    many loaded rows lack an update time, being null or the 1970 placeholder
     (left out of the lag)."""
     lag = F.timestamp_diff("SECOND", F.col("data_atualizacao"), F.col("data_atualizacao_dw")).cast("double") / F.lit(60.0)
-    placeholder = F.col("data_atualizacao") == F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    placeholder = F.coalesce(F.col("data_atualizacao") == F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.lit(True))
     real_lag = F.when(~placeholder, lag)
     return (
         gold.where(F.col("data_atualizacao_dw").isNotNull())
@@ -334,7 +334,7 @@ SELECT CAST(data_atualizacao_dw AS DATE) AS load_day, CAST(count(*) AS BIGINT) A
            FILTER (WHERE data_atualizacao IS DISTINCT FROM TIMESTAMP '1970-01-01 00:00:00') AS mean_lag_minutes,
        max(date_diff('second', data_atualizacao, data_atualizacao_dw) / 60.0)
            FILTER (WHERE data_atualizacao IS DISTINCT FROM TIMESTAMP '1970-01-01 00:00:00') AS max_lag_minutes,
-       CAST(count(*) FILTER (WHERE data_atualizacao = TIMESTAMP '1970-01-01 00:00:00') AS BIGINT) AS missing_update_time
+       CAST(count(*) FILTER (WHERE data_atualizacao IS NULL OR data_atualizacao = TIMESTAMP '1970-01-01 00:00:00') AS BIGINT) AS missing_update_time
 FROM gold_jobs WHERE data_atualizacao_dw IS NOT NULL GROUP BY 1
 """
 

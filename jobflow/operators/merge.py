@@ -42,10 +42,10 @@ def merge_few_by_key(target: DataFrame, updates: DataFrame, key: str, preserve:
     ids = updates.select(key).distinct()
     kept = target.join(ids, key, "left_anti")
     if preserve:
-        old = target.join(ids, key, "left_semi").select(key, *[F.col(c).alias(f"_old_{c}") for c in preserve])
+        old = target.join(ids, key, "left_semi").select(key, *[F.col(c).alias(f"_old_{c}") for c in preserve], F.lit(True).alias("_known"))
         upd = updates.join(old, key, "left")
         upd = upd.select(
-            *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in target.columns]
+            *[F.when(F.col("_known"), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) if c in preserve else F.col(c) for c in target.columns]
         )
     else:
         upd = updates.select(*target.columns)

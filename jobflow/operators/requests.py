@@ -246,43 +246,6 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return a.unionByName(d)
 
 
-def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
-    """The requested page of every valid request's matches in job-id order.
-
-    Undated requests: gold rows are numbered in id order within each filter
-    key (skew-safe, see ``row_number_within``), and each request looks up
-    only its page's positions, so no request is paired with a key's rows.
-    Dated requests: see ``_dated_pages``.
-    """
-    shared_dir(requests.sparkSession)
-    # Both branches read these; checkpoint once rather than rescan per branch.
-    req = _request_level(valid_requests(requests)).select(
-        "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
-    ).checkpoint(eager=True)
-    first = (F.col("page_index") - 1) * F.col("page_size") + 1
-    last = F.col("page_index") * F.col("page_size")
-    pts = _gold_rows(gold).checkpoint(eager=True)
-
-    numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
-    und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))
-    n = numbered.select(*[F.col(c).alias(f"_n{c}") for c in _KEY], F.col("_rk").alias("_nrk"), "id_enriquecimento")
-    cond = [und[c].eqNullSafe(n[f"_n{c}"]) for c in _KEY] + [und["_rk"] == n["_nrk"]]
-    a = und.join(n, cond).select("request_id", F.col("_rk").cast("long").alias("position"), "id_enriquecimento")
-
-    dreq = req.where(F.col("dated") & (F.col("start_ts") <= F.col("end_ts"))).withColumn(
-        "day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts")))
-    )
-    dpts = pts.where(F.col("data_criacao").isNotNull()).withColumn("day", F.to_date("data_criacao"))
-    dcond = [dreq[c].eqNullSafe(dpts[c]) for c in _KEY] + [dreq["day"] == dpts["day"]]
-    m = dreq.join(dpts, dcond).where(F.col("data_criacao").between(F.col("start_ts"), F.col("end_ts")))
-    w = Window.partitionBy("request_id").orderBy("id_enriquecimento")
-    ranked = m.select("request_id", "id_enriquecimento", "page_size", "page_index").withColumn(
-        "position", F.row_number().over(w).cast("long")
-    )
-    d = ranked.where(F.col("position").between(first, last)).select("request_id", "position", "id_enriquecimento")
-    return a.unionByName(d)
-
-
 # Calendar buckets, coarse to fine: name and length in seconds.
 _UNITS = [("day", 86400), ("hour", 3600), ("minute", 60), ("second", 1)]
 

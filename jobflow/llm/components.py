@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from jobflow.session import shared_dir
 
+#: Links that a task of the rounds below works on.
+LINKS_PER_TASK = 500_000
+
+
+def tasks_for(links: int) -> int:
+    """Tasks for a round over so many links. Links are few beside the texts they come
+    from, and rounds are many, so the session's number would mean mostly empty tasks."""
+    return -(-links // LINKS_PER_TASK) or 1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b), two long columns; the
@@ -19,15 +28,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     edges = edges.where("a != b").selectExpr("greatest(a, b) a", "least(a, b) b").distinct().checkpoint()
+    tasks = tasks_for(2 * edges.count())
     before = None
     while True:
-        both = edges.unionByName(edges.selectExpr("b a", "a b"))
+        both = edges.unionByName(edges.selectExpr("b a", "a b")).repartition(tasks, "a")
         least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) m")
-        large = both.where("b > a").join(least, "a").selectExpr("b a", "m b").where("a != b")
+        large = both.where("b > a").join(least, "a").selectExpr("b a", "m b").where("a != b").repartition(tasks, "a")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = edges.select("e.*").where("a != b").distinct().checkpoint()
+        edges = edges.select("e.*").where("a != b").repartition(tasks, "a").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.selectExpr("a node", "b component").unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = now
+
+
+def follow_to_root(links: DataFrame) -> DataFrame:
+    """(node, component) for links (a, b) that lead from each a to one smaller b: the
+    end of its chain. Each round halves the chains."""
+    shared_dir(links.sparkSession)
+    links = links.checkpoint()
+    tasks = tasks_for(links.count())
+    while True:
+        onward = links.selectExpr("a b", "b onward").repartition(tasks, "b")
+        links = links.repartition(tasks, "b").join(onward, "b", "left").selectExpr("a", "coalesce(onward, b) b", "onward is not null moved").checkpoint()
+        if links.where("moved").isEmpty():
+            return links.selectExpr("a node", "b component")
+        links = links.select("a", "b")

@@ -7,36 +7,37 @@ only documents of mostly repeated shingles are looked at; equal sets count once.
   it, by counting in how many lists they meet. This ties large groups of copies
   together without looking at their pairs.
 - The rest: a set stays open if it could still have a partner outside its group,
-  that is if enough of its lists reach into others. Open sets that share one of their
-  rarest items meet in a task, where a T-occurrence search (DivideSkip) finds all their partners: it
-  merges the short lists, and probes the long ones only for what has come up often
-  enough.
+  that is if enough of its lists reach into others. Open sets that are tied by their
+  rarest items meet in blocks, where a T-occurrence search (DivideSkip) finds their
+  partners in other groups: it merges the short lists, and probes the long ones only
+  for what has come up often enough.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.llm.components import connected_components
+from jobflow.llm.components import connected_components, follow_to_root, tasks_for
 from jobflow.llm.notes import NO_ID, NOTES_DDL, keyed_texts, merge_notes, pack_notes, shuffle_partitions, without_no_id
 from jobflow.llm.repeats import repeated_hashes, run_starts
-from jobflow.llm.words import mix, split_words, text_chunks, window_hashes
-from jobflow.session import new_workspace, shared_dir
+from jobflow.llm.words import mix, ranges, split_words, text_chunks, window_hashes
+from jobflow.session import new_workspace
 
 #: (set, hash) pairs that a task gathers before it sends them on.
 BLOCK_PAIRS = 2_000_000
 #: Weight of a probe against a merge step when lists are divided into short and long.
 PROBE_WEIGHT = 0.02
+#: Items of open sets that make a block; a search holds two blocks.
+BLOCK_ITEMS = 1_000_000
+#: Bits of an open set's item that tell how long its list is.
+LENGTH_BITS = 6
 
 PAIRS_DDL = "part int, sets binary, groups binary, hashes binary"
 PAIRS = pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("groups", pa.binary()), ("hashes", pa.binary())])
@@ -182,55 +183,87 @@ def follow_leaders(percent: int):
 
 
 def open_lists(parts: int):
-    """Notes for each set: its hashes whose lists reach into other groups."""
+    """Notes for each set: its items whose lists reach into other groups. An item is
+    its hash behind the bit length of its list's size, so that rare items are small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (found := inverted_lists(batches)):
             return
         sets, groups, hashes, first, size = found
         mixed = np.repeat(np.minimum.reduceat(groups, first) != np.maximum.reduceat(groups, first), size)
-        sets, hashes = sets[mixed], hashes[mixed]
+        bits = np.repeat(np.ceil(np.log2(size)).astype(np.uint64), size)
+        items = (bits << np.uint64(64 - LENGTH_BITS)) | (hashes >> np.uint64(LENGTH_BITS))
+        sets, items = sets[mixed], items[mixed]
         order = np.argsort(sets, kind="stable")
-        sets, hashes = sets[order], hashes[order]
+        sets, items = sets[order], items[order]
         starts = run_starts(sets)
-        yield pack_notes(sets[starts], [hashes[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(sets)))], parts)
+        yield pack_notes(sets[starts], [items[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(sets)))], parts)
 
     return run
 
 
-def enough(shared: int, a: int, b: int, percent: int) -> bool:
-    """Whether sets of sizes a and b that share so many items are partners."""
-    return shared * 100 >= percent * (a + b - shared)
-
-
-def partners(sets: list[list[int]], sizes: list[int], percent: int) -> Iterator[tuple[int, int]]:
-    """All pairs of sets that are partners, by DivideSkip. `sets` may lack items
-    that no other set has; `sizes` count them."""
-    lists: dict[int, list[int]] = defaultdict(list)
-    for i, items in enumerate(sets):
-        for x in items:
-            lists[x].append(i)
-    for i, items in enumerate(sets):
-        least = max(1, -(-sizes[i] * percent // 100))
-        own = sorted((lists[x] for x in items), key=len)
-        aside = min(least - 1, int(least / (PROBE_WEIGHT * math.log2(len(own[-1]) + 1) + 1))) if own else 0
+class Lists:
+    """Inverted lists over some sets, which are numbered from 0. The sets may lack
+    items that no other set has; `sizes` count them."""
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        items, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.lexsort((owners, items))
+        items, self.sizes = items[order], sizes
+        self.first = run_starts(items)
+        self.items, self.lengths = items[self.first], np.diff(np.append(self.first, len(items)))
+        self.owners = owners[order]
+        #: List and owner as one sorted number, for probes.
+        self.entries = np.repeat(np.arange(len(self.items)), self.lengths) * len(sets) + self.owners
+
+    def partners(self, items: np.ndarray, size: int, percent: int, among: np.ndarray) -> np.ndarray:
+        """The sets, out of those marked in `among`, that are partners of a set with
+        these items and this size, by DivideSkip."""
+        least = max(1, -(-size * percent // 100))
+        own = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        own = own[self.items[own] == items]
+        if len(own) < least:
+            return own[:0]
+        own = own[np.argsort(self.lengths[own], kind="stable")]
+        aside = min(least - 1, int(least / (PROBE_WEIGHT * math.log2(self.lengths[own[-1]] + 1) + 1)))
         short, long = own[: len(own) - aside], own[len(own) - aside :]
-        for j, times in groupby(heapq.merge(*short)):
-            shared = sum(1 for _ in times)
-            if j <= i or shared < least - aside:
-                continue
-            for entries in long:
-                at = bisect_left(entries, j)
-                shared += at < len(entries) and entries[at] == j
-            if enough(shared, sizes[i], sizes[j], percent):
-                yield i, j
-
-
-def search_together(percent: int):
+        shared = np.bincount(self.owners[ranges(self.first[short], self.lengths[short])], minlength=len(among))
+        likely = np.flatnonzero((shared >= least - aside) & among)
+        if not len(likely):
+            return likely
+        probes = long[:, None] * len(among) + likely
+        at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+        shared = shared[likely] + (self.entries[at] == probes).sum(0)
+        return likely[shared * 100 >= percent * (size + self.sizes[likely] - shared)]
+
+
+def links_between(asking: pa.Table, listed: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets of two tables that are partners, as many as it takes to
+    tie all groups together that have such sets."""
+    sets = [np.frombuffer(x, np.uint64) for x in listed.column("items").to_pylist()]
+    lists = Lists(sets, listed.column("n_shingles").to_numpy())
+    keys, groups = listed.column("set").to_numpy(), listed.column("group").to_numpy().copy()
+    tied = {}
+    for key, group, size, items in zip(*(asking.column(c).to_pylist() for c in ("set", "group", "n_shingles", "items"))):
+        while group in tied:
+            group = tied[group]
+        others = groups != group
+        if not others.any():
+            continue
+        for i in lists.partners(np.frombuffer(items, np.uint64), size, percent, others).tolist():
+            if groups[i] != group:
+                yield key, int(keys[i])
+                tied[int(groups[i])] = group
+                groups[groups == groups[i]] = group
+
+
+def search_blocks(percent: int):
+    """Links among the sets of one block, or between those of two."""
+
     def run(table: pa.Table) -> pa.Table:
-        keys = table.column("set").to_pylist()
-        sets = [np.frombuffer(h, np.uint64).tolist() for h in table.column("open").to_pylist()]
-        pairs = [(keys[i], keys[j]) for i, j in partners(sets, table.column("n_shingles").to_pylist(), percent)]
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        block = table.column("block").to_numpy()
+        pairs = list(links_between(table.filter(pa.array(block == low)), table.filter(pa.array(block == high)), percent)) if (block == high).any() and (block == low).any() else []
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
     return run
@@ -263,11 +296,11 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     links = both.where(F.col("shared") * 100 >= percent * (F.col("n_shingles") + F.col("n_leader") - F.col("shared"))).selectExpr("set a", "leader b")
     groups = follow_to_root(links)
 
-    grouped = likely.select("set", "hashes").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    lists = grouped.mapInArrow(deal_pairs(parts), PAIRS_DDL).repartitionById(parts, "part")
+    grouped = sizes.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    lists = likely.select("set", "hashes").join(grouped, "set").mapInArrow(deal_pairs(parts), PAIRS_DDL).repartitionById(parts, "part")
     open_ = lists.mapInArrow(open_lists(parts), NOTES_DDL).repartitionById(parts, "part").mapInArrow(merge_notes, "doc_id long, notes binary")
-    open_ = open_.selectExpr("doc_id set", "notes open").join(sizes, "set").where(F.length("open") / 8 * 100 >= percent * F.col("n_shingles"))
-    open_ = open_.withColumn("least", F.ceil(F.col("n_shingles") * percent / 100)).checkpoint()
+    open_ = open_.selectExpr("doc_id set", "notes items").join(grouped.withColumnRenamed("component", "group"), "set")
+    open_ = open_.where(F.length("items") / 8 * 100 >= percent * F.col("n_shingles")).checkpoint()
     more = open_links(open_, percent)
     if not more.isEmpty():
         groups = connected_components(groups.selectExpr("node a", "component b").unionByName(more))
@@ -279,49 +312,40 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     return without_no_id(out).withColumn("component_id", F.when(F.col("component_id") != NO_ID, F.col("component_id")))
 
 
-def follow_to_root(links: DataFrame) -> DataFrame:
-    """(node, component) for links (a, b) that lead from each a to one smaller b: the
-    end of its chain. Each round halves the chains."""
-    shared_dir(links.sparkSession)
-    links = links.checkpoint()
-    while True:
-        onward = links.selectExpr("a b", "b onward")
-        links = links.join(onward, "b", "left").selectExpr("a", "coalesce(onward, b) b", "onward is not null moved").checkpoint()
-        if links.where("moved").isEmpty():
-            return links.selectExpr("a node", "b component")
-        links = links.select("a", "b")
-
-
 def open_links(open_: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among open sets.
+    """Links (a, b) among open sets, enough to tie all groups with partners together.
 
     With the rarest items first, partners share one of the first items of both: of
-    so many that the others alone are too few. Sets that are tied by such items meet
-    in one task; common items tie only sets together that have little else.
+    so many that the others alone are too few. Sets that are tied by such items form
+    a cluster. A large cluster is dealt to blocks, and each two blocks meet in a task.
     """
-    items = open_.mapInArrow(spread_hashes, "set long, item long, count long, least long")
-    times = items.groupBy("item").agg(F.count("*").alias("times"))
-    order = Window.partitionBy("set").orderBy("times", "item")
-    early = items.join(times, "item").withColumn("place", F.row_number().over(order))
-    early = early.where("place <= count - least + 1 and times > 1").select("set", "item").checkpoint()
+    early = open_.select("set", "n_shingles", "items").mapInArrow(early_items(percent), "set long, item long").checkpoint()
+    early = early.repartition(tasks_for(early.count()), "item")
     first = early.groupBy("item").agg(F.min("set").alias("first"))
     clusters = connected_components(early.join(first, "item").selectExpr("set a", "first b"))
     clustered = open_.join(clusters.withColumnRenamed("node", "set"), "set")
-    return clustered.groupBy("component").applyInArrow(search_together(percent), "a long, b long").checkpoint()
+    blocks = clustered.groupBy("component").agg(F.ceil(F.sum(F.length("items")) / (8 * BLOCK_ITEMS)).alias("blocks"))
+    dealt = clustered.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return dealt.groupBy("component", "low", "high").applyInArrow(search_blocks(percent), "a long, b long").checkpoint()
 
 
-def spread_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each item of each set, with the set's number of items and how many
-    of them a partner has at least."""
-    for batch in batches:
-        items = [np.frombuffer(h, np.int64) for h in batch.column("open").to_pylist()]
-        if items:
-            count = np.array([len(h) for h in items])
-            least = batch.column("least").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(x, count)) if x is not None else pa.array(np.concatenate(items)) for x in (batch.column("set").to_numpy(), None, count, least)],
-                names=["set", "item", "count", "least"],
-            )
+def early_items(percent: int):
+    """(set, item) for the rarest items of each set, one of which any partner has
+    among its own rarest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, found = [], []
+            for key, size, items in zip(*(batch.column(c).to_pylist() for c in ("set", "n_shingles", "items"))):
+                items = np.sort(np.frombuffer(items, np.uint64))
+                found.append(items[: len(items) - -(-size * percent // 100) + 1].view(np.int64))
+                sets.append(np.full(len(found[-1]), key))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (sets, found)], names=["set", "item"])
+
+    return run
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

@@ -90,11 +90,38 @@ def test_near_copies_are_grouped_exactly(documents, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def random_sets() -> tuple[list[np.ndarray], np.ndarray, set]:
+    """Sets of items, their sizes, and the pairs that share half of their items."""
+    sets = [{*RNG.sample(range(40), RNG.randint(5, 30))} for _ in range(60)]
+    pairs = {(i, j) for j in range(60) for i in range(j) if 2 * len(sets[i] & sets[j]) >= len(sets[i] | sets[j])}
+    return [np.array(sorted(s), np.uint64) for s in sets], np.array([len(s) for s in sets]), pairs
+
+
 def test_divide_skip_finds_all_pairs():
-    sets = [sorted(RNG.sample(range(40), RNG.randint(5, 30))) for _ in range(60)]
-    sizes = [len(s) for s in sets]
-    expected = {(i, j) for j in range(60) for i in range(j) if 2 * len({*sets[i]} & {*sets[j]}) >= len({*sets[i]} | {*sets[j]})}
-    assert set(jaccard_join.partners(sets, sizes, 50)) == expected
+    sets, sizes, expected = random_sets()
+    lists, numbers = jaccard_join.Lists(sets, sizes), np.arange(60)
+    found = {(i, j) for i in range(60) for j in lists.partners(sets[i], int(sizes[i]), 50, numbers > i).tolist()}
+    assert found == expected
+
+
+@pytest.mark.parametrize("block_items", [50, 10**6])
+def test_open_sets_are_tied_across_blocks(spark, monkeypatch, block_items):
+    sets, sizes, expected = random_sets()
+    group = [i - i % 2 for i in range(60)]
+    monkeypatch.setattr(jaccard_join, "BLOCK_ITEMS", block_items)
+    rows = [(i, group[i], int(sizes[i]), bytearray(s.tobytes())) for i, s in enumerate(sets)]
+    links = jaccard_join.open_links(spark.createDataFrame(rows, "set long, group long, n_shingles long, items binary"), 50)
+    found = {(min(r), max(r)) for r in links.collect()}
+    assert found <= expected
+
+    def tied(pairs: set) -> list[int]:
+        least = list(group)
+        for _ in range(60):
+            for i, j in pairs | {(i, g) for i, g in enumerate(group)}:
+                least[i] = least[j] = min(least[i], least[j])
+        return least
+
+    assert tied(found) == tied(expected)
 
 
 def test_edited_items_are_found_and_clean_texts_are_not(spark):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.llm.components import connected_components, follow_to_root, tasks_for
+from jobflow.llm.components import connected_components, follow_to_root
 from jobflow.llm.notes import NO_ID, NOTES_DDL, keyed_texts, merge_notes, pack_notes, shuffle_partitions, without_no_id
 from jobflow.llm.repeats import repeated_hashes, run_starts
 from jobflow.llm.words import mix, ranges, split_words, text_chunks, window_hashes
@@ -320,7 +320,6 @@ def open_links(open_: DataFrame, percent: int) -> DataFrame:
     a cluster. A large cluster is dealt to blocks, and each two blocks meet in a task.
     """
     early = open_.select("set", "n_shingles", "items").mapInArrow(early_items(percent), "set long, item long").checkpoint()
-    early = early.repartition(tasks_for(early.count()), "item")
     first = early.groupBy("item").agg(F.min("set").alias("first"))
     clusters = connected_components(early.join(first, "item").selectExpr("set a", "first b"))
     clustered = open_.join(clusters.withColumnRenamed("node", "set"), "set")

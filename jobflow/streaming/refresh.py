@@ -24,7 +24,7 @@ from jobflow.operators.merge import merge_few_by_key, replace_by_key
 from jobflow.plans import refresh as RF
 from jobflow.plans.runlog import RunLog
 from jobflow.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
-from jobflow.session import run_clock
+from jobflow.session import new_execution_id, run_clock
 from jobflow.sources.tables import TableStore
 
 FETCH_LOG, WINNERS, BRONZE, GOLD, OVERVIEW = "fetch_log", "winners", "bronze", "gold", "overview"
@@ -51,11 +51,11 @@ def _winner_updates(store: TableStore, batch: DataFrame, now: str) -> DataFrame:
     return j.where(newer).drop("_pf", "_pp")
 
 
-def _apply(store: TableStore, batch: DataFrame, batch_id: int, now: str | None, with_gold: bool, with_overview: bool) -> None:
+def _apply(store: TableStore, batch: DataFrame, now: str | None, with_gold: bool, with_overview: bool) -> None:
     spark = store.spark
     now = run_clock(now)
     log = RunLog(store)
-    run_id = str(1_000_000_000 + batch_id)
+    run_id = new_execution_id()
     log.record(run_id, "pipeline", RUN_RUNNING)
     try:
         # Partitioned by run: re-reading the runs a micro-batch touched
@@ -73,8 +73,6 @@ def _apply(store: TableStore, batch: DataFrame, batch_id: int, now: str | None,
         )
         bronze = store.read(BRONZE, schemas.BRONZE)
         store.write(BRONZE, merge_few_by_key(bronze, rows, "id", preserve=("dw_ingested_at",)), sort_within=["id"])
-        winners = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
-        store.write(WINNERS, replace_by_key(winners, upd.select("id", "fetch_id", "position"), "id"))
         if with_gold:
             changed = store.read(BRONZE, schemas.BRONZE).join(upd.select("id"), "id", "left_semi")
             gold = store.read(GOLD, schemas.GOLD)
@@ -84,6 +82,10 @@ def _apply(store: TableStore, batch: DataFrame, batch_id: int, now: str | None,
                 store.write(OVERVIEW, overview(store.read(GOLD, schemas.GOLD)))
         else:
             n = None
+        # Last: until the winners are stored, a repeated micro-batch finds the
+        # same updates again and completes the tables it had not written.
+        winners = store.read(WINNERS, spark.createDataFrame([], WINNER_SCHEMA).schema)
+        store.write(WINNERS, replace_by_key(winners, upd.select("id", "fetch_id", "position"), "id"))
         upd.unpersist()
     except Exception:
         log.record(run_id, "pipeline", RUN_FAILED)
@@ -108,24 +110,25 @@ def start_refresh_stream(
     """Start the stream over landed page-fetch Parquet files in ``landing``.
 
     On first start the store is seeded from ``bronze``/``gold`` and gold is
-    refreshed from all of bronze once, as the scheduled refresh would.
+    refreshed from all of bronze once, as the scheduled refresh would; a start
+    that was interrupted is completed by the next one.
     ``available_now`` processes what has landed and stops (for scheduled or
     test runs); otherwise it triggers every ``processing_time``.
     """
     if not store.exists(BRONZE):
         b = bronze if bronze is not None else spark.createDataFrame([], schemas.BRONZE)
         store.write(BRONZE, b, sort_within=["id"])
-        if with_gold:
-            g = gold if gold is not None else spark.createDataFrame([], schemas.GOLD)
-            RF.refresh(store, store.read(BRONZE, schemas.BRONZE), g, now)
-            if with_overview:
-                store.write(OVERVIEW, overview(store.read(GOLD, schemas.GOLD)))
+    if with_gold and not store.exists(GOLD):
+        g = gold if gold is not None else spark.createDataFrame([], schemas.GOLD)
+        RF.refresh(store, store.read(BRONZE, schemas.BRONZE), g, now)
+    if with_gold and with_overview and not store.exists(OVERVIEW):
+        store.write(OVERVIEW, overview(store.read(GOLD, schemas.GOLD)))
     reader = spark.readStream.schema(schemas.PAGE_FETCHES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(landing)
     w = src.writeStream.foreachBatch(
-        lambda df, bid: _apply(store, df, bid, now, with_gold, with_overview)
+        lambda df, _: _apply(store, df, now, with_gold, with_overview)
     ).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,15 @@ def test_generator_is_partition_independent_and_mixed(spark):
     t = a.agg(F.min("created_at"), F.max("created_at"), F.min("updated_at"), F.max("updated_at")).first()
     assert str(t[0]) >= "2026-04-30 00:00:00" and str(t[1]) <= "2026-05-01 00:00:00"
     assert str(t[2]) == str(t[3]) == "2026-05-01 00:00:00"
+
+
+def test_a_missing_page_fails_the_read(spark, scratch):
+    # Made-up page documents; the second of three is missing.
+    for page in (1, 3):
+        os.makedirs(os.path.join(scratch, f"current_page={page}"))
+        with open(os.path.join(scratch, f"current_page={page}", "page.txt"), "w") as f:
+            json.dump({"meta": {"current_page": page, "total_pages": 3}, "data": [{"id": page}]}, f)
+    remote.register(spark)
+    pages = spark.read.format("jobflow_pages").option("url", scratch).option("fetcher", "files").load()
+    with pytest.raises(Exception, match="page 2 failed 5 tries"):
+        pages.collect()

@@ -3,8 +3,12 @@
 A string's smallest gram hash (its seed) is the same wherever the string occurs,
 so only stretches around repeated seeds can hold repeats. Spark finds those
 seeds, and each repeated seed's stretches meet in one task. There, a suffix sort
-puts equal strings side by side. Copies of a whole stretch count as one text, so
-large groups of copies need little sorting.
+puts equal strings side by side. Copies of a whole stretch count as one text, and
+those in one block of documents are settled there, so large groups of copies need
+little sorting.
+
+A seed in a common passage can have more distinct stretches than one task can
+sort. The strings of such a seed are dealt to all tasks by their own hashes.
 """
 
 from __future__ import annotations
@@ -15,20 +19,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobflow.llm.notes import NOTES_DDL, keyed_texts, pack_notes, shuffle_partitions, with_notes, without_no_id
 from jobflow.llm.repeats import repeated_hashes, run_starts
 from jobflow.llm.suffixes import Suffixes
 from jobflow.llm.words import BYTE_VALUES, mix, powers, prefix_sums, ranges, slice_hashes, text_chunks
+from jobflow.session import new_workspace
 
 #: Bytes of stretches that a task gathers before it sends them on.
 BLOCK_BYTES = 24_000_000
-#: Suffixes that are sorted together, unless one seed alone has more.
-SORT_SUFFIXES = 500_000
-
+#: Bytes of stretches after which a suffix sort takes no further seed.
+SORT_BYTES = 2_000_000
+#: Bytes of one seed's stretches that may meet in one suffix sort.
+SEED_BYTES = 8_000_000
+#: A second value for each byte, for a second hash of a string.
+OTHER_VALUES = mix(BYTE_VALUES) | np.uint64(1)
+
+#: Rows without a text hold runs that are known to repeat.
 STRETCHES = pa.schema([("part", pa.int32()), ("seed", pa.int64()), ("text", pa.binary()), ("places", pa.binary())])
 #: Where a stretch lies: document, hash of its whole text, first byte.
 PLACE = np.dtype([("doc_id", np.int64), ("tag", np.uint64), ("start", np.int64)])
+#: Neighbouring strings of a document that all repeat.
+RUN = np.dtype([*PLACE.descr, ("end", np.int64)])
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -72,13 +85,30 @@ class Grams:
         return self.grams[at], np.diff(np.searchsorted(at, self.first))
 
 
+def join_runs(runs: np.ndarray) -> np.ndarray:
+    """The runs with those that touch made one."""
+    runs = runs[np.lexsort((runs["start"], runs["tag"], runs["doc_id"]))]
+    touch = (runs[["doc_id", "tag"]][1:] == runs[["doc_id", "tag"]][:-1]) & (runs["start"][1:] <= runs["end"][:-1])
+    first = np.flatnonzero(np.concatenate([[True], ~touch]))
+    out = runs[first]
+    out["end"] = runs["end"][np.append(first[1:], len(runs)) - 1]
+    return out
+
+
 def stretches(length: int, parts: int):
-    """Around each repeated seed, the text of all strings that have it."""
+    """Around each repeated seed, the text of all strings that have it. Texts that a
+    block holds twice are settled: they go on without their places."""
 
     def send(held: dict) -> pa.RecordBatch:
-        rows = []
+        rows, settled = [], []
         for (seed, text), places in held.items():
+            if len(places) > 1:
+                settled += [(*place, place[2] + len(text) - length + 1) for place in places]
+                places = []
             rows.append({"part": (seed & 0xFFFFFFFF) * parts >> 32, "seed": seed, "text": text, "places": np.array(places, PLACE).tobytes()})
+        if settled:
+            runs = join_runs(np.array(settled, RUN))
+            rows.append({"part": (int(runs["tag"][0]) >> 32) * parts >> 32, "seed": None, "text": None, "places": runs.tobytes()})
         return pa.RecordBatch.from_arrays(
             [pa.array([r[f.name] for r in rows], f.type) for f in STRETCHES], schema=STRETCHES
         )
@@ -122,37 +152,46 @@ def true_runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
+def note_runs(found: dict[tuple[int, int], list[np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Notes for each (document, tag): the number of 8-byte values that follow, the
+    tag, and the ranges where repeats start."""
+    bodies = []
+    for (_, tag), runs in found.items():
+        runs = np.concatenate(runs).astype(np.int64)
+        bodies.append(np.array([runs.size + 1, tag], np.uint64).tobytes() + runs.tobytes())
+    return pack_notes(np.array([k[0] for k in found], np.int64), bodies, parts)
+
+
 def find_repeats(length: int, parts: int):
-    """Notes for each document: the number of 8-byte values that follow, its tag,
-    and the ranges where repeats start."""
+    """Notes of the repeats among the stretches of each seed, by a suffix sort."""
 
     def settle(groups: list[dict[bytes, list]]) -> Iterator[pa.RecordBatch]:
         texts = [t for g in groups for t in g]
         found = repeated_starts(texts, length)
         notes = defaultdict(list)
         for (text, places), flags in zip((x for g in groups for x in g.items()), found):
-            places = np.concatenate(places)
+            # Each block sends a text once, so a text that came twice repeats as a whole.
             runs = np.array([[0, len(flags)]]) if len(places) > 1 else true_runs(flags)
             if len(runs):
-                for doc_id, tag, start in places.tolist():
+                for doc_id, tag, start in np.concatenate(places).tolist():
                     notes[doc_id, tag].append(runs + start)
-        ids = np.array([k[0] for k in notes], np.int64)
-        bodies = []
-        for (_, tag), runs in notes.items():
-            runs = np.concatenate(runs).astype(np.int64)
-            bodies.append(np.array([runs.size + 1, tag], np.uint64).tobytes() + runs.tobytes())
-        yield pack_notes(ids, bodies, parts)
+        yield note_runs(notes, parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = defaultdict(lambda: defaultdict(list))
         for batch in batches:
             for seed, text, places in zip(*(batch.column(c).to_pylist() for c in ("seed", "text", "places"))):
-                seeds[seed][text].append(np.frombuffer(places, PLACE))
+                if text is None:
+                    runs = np.frombuffer(places, RUN)
+                    bodies = np.stack([np.full(len(runs), 3), runs["tag"].view(np.int64), runs["start"], runs["end"]], 1)
+                    yield pack_notes(runs["doc_id"].copy(), [b.tobytes() for b in bodies], parts)
+                else:
+                    seeds[seed][text].append(np.frombuffer(places, PLACE))
         groups, size = [], 0
         for group in seeds.values():
             groups.append(group)
-            size += sum(len(t) - length + 1 for t in group)
-            if size >= SORT_SUFFIXES:
+            size += sum(map(len, group))
+            if size >= SORT_BYTES:
                 yield from settle(groups)
                 groups, size = [], 0
         if groups:
@@ -161,6 +200,52 @@ def find_repeats(length: int, parts: int):
     return run
 
 
+def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each string of `length` bytes, and their number by text."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    counts = np.maximum(sizes - length + 1, 0)
+    raw, at = np.frombuffer(b"".join(texts), np.uint8), ranges(np.cumsum(sizes) - sizes, counts)
+    both = [mix(slice_hashes(prefix_sums(values[raw]), at, at + length)) for values in (BYTE_VALUES, OTHER_VALUES)]
+    return np.stack(both, 1).ravel(), 2 * counts
+
+
+def note_strings(length: int, parts: int):
+    """Notes of the strings in each stretch of which both hashes repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches):
+            hashes, counts = string_hashes(texts, length)
+            found = defaultdict(list)
+            for own, notes, places in zip(np.split(hashes, np.cumsum(counts)[:-1]), batch.column("notes").to_pylist(), batch.column("places").to_pylist()):
+                runs = true_runs(np.isin(own, np.frombuffer(notes, np.uint64)).reshape(-1, 2).all(1)) if places else ()
+                if len(runs):
+                    for doc_id, tag, start in np.frombuffer(places, PLACE).tolist():
+                        found[doc_id, tag].append(runs + start)
+            yield note_runs(found, parts)
+
+    return run
+
+
+def settle_stretches(packed: DataFrame, length: int) -> DataFrame:
+    """Notes of all repeats among the stretches. They are stored first, to see which
+    seeds have too many for one task."""
+    spark = packed.sparkSession
+    parts, path = shuffle_partitions(spark), f"{new_workspace(spark, 'suffix-dedup')}/stretches"
+    packed.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = stored.where("seed is not null").groupBy("seed").agg(F.sum(F.length("text")).alias("size"))
+    crowded = sizes.where(F.col("size") > SEED_BYTES).select("seed").checkpoint()
+    few = stored.drop("id")
+    if crowded.isEmpty():
+        return few.repartitionById(parts, "part").mapInArrow(find_repeats(length, parts), NOTES_DDL)
+    few = few.join(F.broadcast(crowded), "seed", "left_anti").select(STRETCHES.names)
+    many = stored.join(F.broadcast(crowded), "seed", "left_semi").select(F.col("id").alias("doc_id"), "text", "places")
+    repeated = repeated_hashes(many.select("doc_id", "text"), lambda chunk: string_hashes(chunk, length), later=False)
+    return few.repartitionById(parts, "part").mapInArrow(find_repeats(length, parts), NOTES_DDL).unionByName(
+        with_notes(many, repeated, "inner").mapInArrow(note_strings(length, parts), NOTES_DDL)
+    )
+
+
 def own_runs(notes: bytes, tag: np.uint64) -> list[np.ndarray]:
     """The ranges noted for the text with this tag."""
     values, at, found = np.frombuffer(notes, np.int64), 0, []
@@ -220,6 +305,6 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200) -> DataFram
     seeds = repeated_hashes(texts, lambda chunk: Grams(chunk, length).places(), later=False)
     marked = with_notes(texts, seeds, "inner")
     packed = marked.mapInArrow(stretches(length, parts), "part int, seed long, text binary, places binary")
-    notes = packed.repartitionById(parts, "part").mapInArrow(find_repeats(length, parts), NOTES_DDL)
+    notes = settle_stretches(packed, length)
     out = with_notes(texts, notes).mapInArrow(cut_bytes(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return without_no_id(out)

@@ -63,6 +63,35 @@ def test_repeated_strings_go_everywhere(documents, texts):
         assert (r.n_removed, bytes(r.kept)) == (len(gone), bytes(b for k, b in enumerate(own) if k not in gone))
 
 
+def test_a_passage_in_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    passage, twice = "".join(RNG.choices("pqrstuvwxyz", k=150)), prose(60)
+    texts = {i: f"{prose(50)} {passage} {prose(50)}" for i in range(60)}
+    texts |= {i: f"{prose(9)} {passage} {twice}" for i in range(60, 64)} | {64: f"{passage} {twice}" * 2, 65: texts[3], 66: texts[3]}
+    find_repeats = suffix_dedup.find_repeats
+
+    def bounded(length, parts):
+        run = find_repeats(length, parts)
+
+        def check(batches):
+            batches, sizes = list(batches), Counter()
+            for batch in batches:
+                for seed, text in zip(batch.column("seed").to_pylist(), batch.column("text").to_pylist()):
+                    sizes[seed] += len(text or b"")
+            assert max(sizes.values(), default=0) <= 5000
+            return run(iter(batches))
+
+        return check
+
+    monkeypatch.setattr(suffix_dedup, "find_repeats", bounded)
+    monkeypatch.setattr(suffix_dedup, "SEED_BYTES", 5000, raising=False)
+    documents = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    times = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
+    for r in suffix_dedup.remove_repeated_strings(documents).collect():
+        own = texts[r.doc_id]
+        gone = {k + d for k in range(len(own) - 199) if times[own[k : k + 200]] > 1 for d in range(200)}
+        assert bytes(r.kept).decode() == "".join(c for k, c in enumerate(own) if k not in gone)
+
+
 def test_suffix_order_is_byte_order_and_survives_hash_collisions(monkeypatch):
     raw = np.frombuffer(b"abracadabra" * 4 + b"banana" * 5, np.uint8)
     starts = np.arange(len(raw) - 11)

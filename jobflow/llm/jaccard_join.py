@@ -349,6 +349,16 @@ def early_items(percent: int):
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near copies: of each group that `link_similar` finds,
-    those with the smallest doc_id stay, unchanged."""
-    kept = link_similar(documents, width, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    one with the smallest doc_id stays, unchanged.
+
+    Rows that share a doc_id, or have none, count as documents of their own. For
+    that, rows are stored with a key each, which stays the same when they are read again.
+    """
+    spark = documents.sparkSession
+    path = f"{new_workspace(spark, 'near-copies')}/rows"
+    documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = link_similar(rows.select(F.col("key").alias("doc_id"), "row.text"), width, percent).selectExpr("doc_id key", "component_id")
+    ids = rows.select("key", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"))
+    kept = groups.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("least.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

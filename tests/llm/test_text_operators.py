@@ -119,6 +119,13 @@ def test_near_copies_are_grouped_exactly(documents, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (7, d), (3, f"{c} more"), (8, None), (8, "")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (7, d), (3, f"{c} more"), (8, None), (8, "")])
+
+
 def random_sets() -> tuple[list[np.ndarray], np.ndarray, set]:
     """Sets of items, their sizes, and the pairs that share half of their items."""
     sets = [{*RNG.sample(range(40), RNG.randint(5, 30))} for _ in range(60)]

@@ -51,8 +51,9 @@ def fold(divisor: int) -> Column:
 
 
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of each document, learned from three quarters of them."""
-    return identify_languages(documents(spark, tables_dir), fold(4) == 2).drop("accepted")
+    """The language of each document, learned from three quarters of them, and
+    whether its text fits that language well enough to be accepted."""
+    return identify_languages(documents(spark, tables_dir), fold(4) == 2)
 
 
 def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:

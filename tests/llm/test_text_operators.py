@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobflow.llm import decontaminate, jaccard_join, language_id, language_model, packing, personal_data, substring_dedup, suffix_dedup, top_k, toxicity
+from jobflow.llm import decontaminate, jaccard_join, language_id, language_model, packing, personal_data, queries, substring_dedup, suffix_dedup, top_k, toxicity
 from jobflow.llm.suffixes import Suffixes
 from jobflow.llm.words import BYTE_VALUES
 
@@ -203,6 +203,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert found == {**{i: k for i, _, k in rows}, 90: "und", 91: "und"}
 
 
+def test_texts_in_a_language_that_was_not_learned_are_marked(spark, scratch):
+    kinds = {"xa": "aeioulmnr", "xb": "kzptschgd", None: "wyjqxvfb"}
+    rows = [(i, " ".join("".join(RNG.choices(kinds[k], k=5)) for _ in range(30)), k) for i in range(90) for k in [("xa", "xb", None)[i % 3]]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    accepted = {r.doc_id: r.accepted for r in queries.language_id(spark, scratch).collect()}
+    assert accepted == {i: k is not None for i, _, k in rows}
+
+
 def test_toxic_texts_are_told_apart_on_held_out_texts():
     clean = [prose(80) for _ in range(400)]
     toxic = [f"{prose(40)} vile{RNG.choice('xyz')} {prose(40)}" for _ in range(400)]

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from jobflow.llm.repeats import run_starts
 from jobflow.llm.words import BYTE_VALUES, powers, prefix_sums, text_chunks
 
-#: Bytes of a piece that are looked up, and share of an item that may be edited.
+#: Bytes of a piece that are looked up, fewer in items under ten times as long, and
+#: share of an item that may be edited.
 PIECE, EDITS = 8, 0.1
 #: Independent walks, places of a walk in one key, and keys of each walk. If only
 #: 30 % of the places of two walks agree, one of the 256 keys still does with a
@@ -89,33 +90,36 @@ class Items:
         folded = [(i, t.lower().strip().encode()) for i, t in zip(ids, texts)]
         kept = [(i, t) for i, t in folded if len(t) >= 2 * PIECE]
         self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
-        self.edits = np.array([max(0, min(int(EDITS * len(t)), len(t) // PIECE - 2)) for t in self.texts], np.int64)
-        owner, place, pieces = [], [], []
+        self.edits = np.array([int(EDITS * len(t)) for t in self.texts], np.int64)
+        pieces: dict[int, list[tuple[int, int, bytes]]] = {}
         for k, (text, edits) in enumerate(zip(self.texts, self.edits.tolist())):
             width = len(text) // (edits + 2)
-            for at in range(0, width * (edits + 2), width):
-                owner.append(k)
-                place.append(at)
-                pieces.append(text[at : at + PIECE])
-        raw = np.frombuffer(b"".join(pieces), np.uint8)
-        hashes = piece_hashes(raw)[::PIECE] if pieces else np.zeros(0, np.uint64)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owner, self.place = hashes[order], np.array(owner, np.int64)[order], np.array(place, np.int64)[order]
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+            size = min(PIECE, width)
+            pieces.setdefault(size, []).extend((k, at, text[at : at + size]) for at in range(0, width * (edits + 2), width))
+        #: For each size of pieces: their hashes in order, items, places, and a filter.
+        self.tables = {}
+        for size, found in pieces.items():
+            owner, place, parts = zip(*found)
+            hashes = piece_hashes(np.frombuffer(b"".join(parts), np.uint8), size)[::size]
+            order = np.argsort(hashes, kind="stable")
+            likely = np.zeros(1 << FILTER_BITS, bool)
+            likely[hashes >> np.uint64(64 - FILTER_BITS)] = True
+            self.tables[size] = hashes[order], np.array(owner, np.int64)[order], np.array(place, np.int64)[order], likely
 
     def windows(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, start) of windows in which two pieces of the item are in place."""
-        hashes = piece_hashes(raw)
-        at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
-        low, high = np.searchsorted(self.hashes, hashes[at]), np.searchsorted(self.hashes, hashes[at], "right")
-        count = high - low
-        piece = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        item, start = self.owner[piece], at - self.place[piece]
-        text = np.searchsorted(bounds, at, "right")
+        found = []
+        for size, (known, owner, places, likely) in self.tables.items():
+            hashes = piece_hashes(raw, size)
+            at = np.flatnonzero(likely[hashes >> np.uint64(64 - FILTER_BITS)])
+            low, high = np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], "right")
+            count = high - low
+            piece = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            found.append((owner[piece], np.repeat(at, count), places[piece]))
+        item, at, place = map(np.concatenate, zip(*found))
+        start, text = at - place, np.searchsorted(bounds, at, "right")
         order = np.lexsort((start, text, item))
-        item, start, text, place = item[order], start[order], text[order], self.place[piece][order]
+        item, start, text, place = item[order], start[order], text[order], place[order]
         near = np.zeros(len(item), bool)
         gap = (item[1:] == item[:-1]) & (text[1:] == text[:-1]) & (start[1:] - start[:-1] <= self.edits[item[1:]])
         near[1:] = gap
@@ -147,7 +151,8 @@ class Items:
                 a[r, :n] = np.frombuffer(self.texts[i], np.uint8)
                 part = raw[max(s, 0) : s + n]
                 b[r, : len(part)] = part
-            alike = np.zeros(len(some), bool)
+            # Walks of short items are too short to judge by.
+            alike = lengths < 10 * PIECE
             for seed, (own, other) in enumerate(zip(walks(a, lengths), walks(b, lengths))):
                 alike |= share_a_key(own, other, lengths, seed)
             for r in np.flatnonzero(alike):
@@ -172,10 +177,10 @@ class Items:
             found[text, i] = distance, low - left + begin, low - left + end
 
 
-def piece_hashes(raw: np.ndarray) -> np.ndarray:
-    """Hash of the PIECE bytes from each position on, its top bits well mixed."""
-    sums, n = prefix_sums(BYTE_VALUES[raw]), len(raw) - PIECE + 1
-    hashes = (sums[PIECE:] - sums[:n]) * powers(n, inverse=True)
+def piece_hashes(raw: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` bytes from each position on, its top bits well mixed."""
+    sums, n = prefix_sums(BYTE_VALUES[raw]), len(raw) - size + 1
+    hashes = (sums[size:] - sums[:n]) * powers(n, inverse=True)
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes

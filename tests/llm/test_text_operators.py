@@ -171,6 +171,18 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(documents, benchmark).collect()) == [3, 4, 5]
 
 
+def test_short_items_are_found_with_a_tenth_of_their_bytes_edited():
+    texts = [prose(30)[:n].replace(" ", "x") for n in (16, 20, 30, 45, 79, 80, 120) for _ in range(20)]
+    items, edited = decontaminate.Items([*range(len(texts))], texts), []
+    for text in texts:
+        copy = list(text)
+        for at in RNG.sample(range(len(text)), len(text) // 10):
+            copy[at] = RNG.choice(["", "#", copy[at] + "#"])
+        edited.append(f"{prose(20)} {''.join(copy)} {prose(20)}".encode())
+    found = {(text, item): edits for text, item, _, _, edits in items.find(edited)}
+    assert all(found[i, i] <= len(text) // 10 for i, text in enumerate(texts))
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses, numbers and the key are made up for this test.
     rows = [(k, f"token = \"{'0a1b2c3d4e5f' * 2}{k:04x}\" word") for k in range(20)]

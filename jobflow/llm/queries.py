@@ -11,6 +11,7 @@ from jobflow.llm.decontaminate import find_items
 from jobflow.llm.jaccard_join import link_similar
 from jobflow.llm.language_id import identify_languages
 from jobflow.llm.language_model import score_texts
+from jobflow.llm.line_quality import judge_quality
 from jobflow.llm.packing import pack_documents
 from jobflow.llm.personal_data import PATTERNS, count_spans, find_personal_data, span_list
 from jobflow.llm.suffix_dedup import remove_repeated_strings
@@ -93,3 +94,8 @@ def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return link_similar(documents(spark, tables_dir), width=5, percent=75)
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document's words and lines, and whether it is kept."""
+    return judge_quality(documents(spark, tables_dir))

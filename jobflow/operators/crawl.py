@@ -9,10 +9,10 @@ accepted but which was not, found with a join instead of a sequential walk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobflow import schemas
+from jobflow.functions.json_text import has_list, json_document, json_field
 from jobflow.functions.timestamps import relabel_from, with_iso
 from jobflow.session import shared_dir
 
@@ -29,39 +29,34 @@ def _body(c: str = "body"):
     return F.from_json(F.col(c), "meta STRING, data ARRAY<STRING>")
 
 
+def is_page(status: Column, document: Column) -> Column:
+    """HTTP 200, with a body that is one JSON object holding a ``data`` list."""
+    return F.coalesce((status == 200) & has_list(document, ".data"), F.lit(False))
+
+
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Adds ``meta_json``, ``records`` (each data element as JSON text),
-    ``total_pages`` and ``ok`` (HTTP 200 with a JSON object holding a data
-    array)."""
-    df = fetches.withColumn("_b", _body())
-    ok = (F.col("http_status") == 200) & F.col("_b.data").isNotNull() & F.trim(F.col("body")).startswith("{")
+    ``total_pages`` and ``ok`` (see ``is_page``)."""
+    df = fetches.withColumns({"_b": _body(), "_d": json_document(F.col("body"))})
     return df.select(
         *fetches.columns,
         F.col("_b.meta").alias("meta_json"),
         F.col("_b.data").alias("records"),
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-    ).withColumn(
-        "total_pages", F.from_json(F.col("meta_json"), schemas.PAGE_META)["total_pages"]
+        is_page(F.col("http_status"), F.col("_d")).alias("ok"),
+        json_field(F.col("_d"), ".meta.total_pages", "bigint").alias("total_pages"),
     )
 
 
 def attempt_outcomes(fetches: DataFrame) -> DataFrame:
     """One small row per landed attempt: run, page, attempt, fetch_id,
     status, ``ok`` and the meta's ``total_pages``.  Bodies are parsed once
-    here (the data array kept as raw text, not split into records) and
-    dropped; the result is checkpointed to the shared folder, because the
-    acceptance and stop rules read it several times and it is about one
+    here and dropped; the result is checkpointed to the shared folder, because
+    the acceptance and stop rules read it several times and it is about one
     hundredth of the landed bytes."""
-    b = F.from_json(F.col("body"), "meta STRUCT<total_pages: BIGINT>, data STRING")
-    df = fetches.select("fetch_id", "execution_id", "page", "attempt", "http_status", "body", b.alias("_b"))
-    ok = (
-        (F.col("http_status") == 200)
-        & F.trim(F.col("body")).startswith("{")
-        & F.coalesce(F.ltrim(F.col("_b.data")).startswith("["), F.lit(False))
-    )
+    df = fetches.select("fetch_id", "execution_id", "page", "attempt", "http_status", json_document(F.col("body")).alias("_d"))
     out = df.select(
         "fetch_id", "execution_id", "page", "attempt", "http_status",
-        F.coalesce(ok, F.lit(False)).alias("ok"), F.col("_b.meta.total_pages").alias("total_pages"),
+        is_page(F.col("http_status"), F.col("_d")).alias("ok"), json_field(F.col("_d"), ".meta.total_pages", "bigint").alias("total_pages"),
     )
     shared_dir(fetches.sparkSession)
     return out.checkpoint(eager=True)
@@ -125,26 +120,25 @@ def taken_fetches(fetches: DataFrame, acc: DataFrame | None = None) -> DataFrame
     ).select("fetch_id", "execution_id", "page", "run_failed")
 
 
+def page_records(bodies: DataFrame) -> DataFrame:
+    """Every element of the ``data`` lists of accepted ``body`` texts: adds
+    ``meta_json``, ``position`` (from 0), ``id`` and ``record`` (its JSON text)."""
+    kept = [c for c in bodies.columns if c != "body"]
+    recs = bodies.withColumn("_b", _body()).select(
+        *kept, F.col("_b.meta").alias("meta_json"), F.posexplode(F.col("_b.data")).alias("position", "record")
+    )
+    return recs.withColumn("id", F.get_json_object("record", "$.id"))
+
+
 def crawl_records(fetches: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Every record of every taken page, possibly repeated when the fetch
     was landed twice (same fetch_id and position).  Only taken bodies are
     parsed into records; acceptance was decided on small rows."""
     taken = taken if taken is not None else taken_fetches(fetches)
-    bodies = fetches.select("fetch_id", "body").join(taken, "fetch_id").withColumn("_b", _body())
-    recs = bodies.select(
-        "execution_id", "page", "fetch_id", "run_failed",
-        F.col("_b.meta").alias("meta_json"),
-        F.posexplode(F.col("_b.data")).alias("position", "record"),
-    )
+    recs = page_records(fetches.select("fetch_id", "body").join(taken, "fetch_id"))
     return recs.select(
-        "execution_id",
-        F.col("page").cast("int"),
-        F.col("position").cast("int"),
-        "fetch_id",
-        F.get_json_object("record", "$.id").alias("id"),
-        "record",
-        F.col("run_failed").cast("boolean"),
-        "meta_json",
+        "execution_id", F.col("page").cast("int"), F.col("position").cast("int"), "fetch_id", "id", "record",
+        F.col("run_failed").cast("boolean"), "meta_json",
     )
 
 

@@ -21,7 +21,7 @@ from jobflow.operators.ranking import global_row_number
 from jobflow.schemas import GOLD_COLUMNS
 
 _ISO = re.compile(ISO_PATTERN)
-_HEX32 = re.compile(r"^[0-9A-Fa-f]{32}$")
+_HEX32 = re.compile(r"[0-9A-Fa-f]{32}")
 
 
 def _given(v: str | None) -> bool:
@@ -31,7 +31,7 @@ def _given(v: str | None) -> bool:
 def parse_bound(text: str) -> _dt.datetime:
     """Wall time named by ISO text, offset dropped (the Column rule, on the
     driver for one argument)."""
-    m = _ISO.match(text)
+    m = _ISO.fullmatch(text)
     if not m:
         raise ValueError(f"not an ISO 8601 date: {text!r}")
     g = m.groups()
@@ -49,7 +49,7 @@ def parse_bound(text: str) -> _dt.datetime:
 def canonical_workspace(text: str) -> str:
     """Canonical 8-4-4-4-12 lower-case form of a UUID argument."""
     s = text.replace("urn:", "").replace("uuid:", "").strip("{}").replace("-", "")
-    if not _HEX32.match(s):
+    if not _HEX32.fullmatch(s):
         raise ValueError(f"not a UUID: {text!r}")
     h = s.lower()
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"

@@ -8,6 +8,9 @@ before it propagates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +30,13 @@ def _now_lit(now: str):
     return F.lit(now).cast("timestamp_ntz")
 
 
-def bronze_updates(fetches: DataFrame, now: str) -> DataFrame:
-    """One bronze row per id from the accepted records of the landed pages;
-    the last arrival wins.  The payload keeps every record field, unknown
-    ones too, with its page's meta."""
-    # Landed copies give identical (fetch_id, position) records; the
-    # last-arrival maximum per id absorbs them without a separate shuffle.
-    win = latest_per_id(crawl_records(fetches))
+def bronze_rows(records: DataFrame, now: str) -> DataFrame:
+    """Bronze rows of records, one per id.  The payload keeps every record
+    field, unknown ones too, with its page's meta."""
     payload = F.concat(
         F.lit('{"data": '), F.col("record"), F.lit(', "meta": '), F.coalesce(F.col("meta_json"), F.lit("null")), F.lit("}")
     )
-    return win.select(
+    return records.select(
         "id",
         payload.alias("payload_json"),
         _now_lit(now).alias("dw_ingested_at"),
@@ -47,6 +46,14 @@ def bronze_updates(fetches: DataFrame, now: str) -> DataFrame:
     )
 
 
+def bronze_updates(fetches: DataFrame, now: str) -> DataFrame:
+    """One bronze row per id from the accepted records of the landed pages;
+    the last arrival wins."""
+    # Landed copies give identical (fetch_id, position) records; the
+    # last-arrival maximum per id absorbs them without a separate shuffle.
+    return bronze_rows(latest_per_id(crawl_records(fetches)), now)
+
+
 def ingest(
     store: TableStore,
     fetches: DataFrame,
@@ -120,6 +127,26 @@ def incremental_refresh(
     return store.read(GOLD, schemas.GOLD), path
 
 
+@contextmanager
+def recorded_run(store: TableStore, execution_id: str | None = None) -> Iterator[tuple[str, RunLog]]:
+    """A pipeline run around one change of the store: all tables written inside are
+    committed together, then the run is recorded with the gold row count.  If
+    anything fails, no table changes, the run is recorded FAILED and the error is
+    raised again."""
+    log = RunLog(store)
+    pid = execution_id or new_execution_id()
+    log.record(pid, "pipeline", RUN_RUNNING)
+    try:
+        with store.change():
+            yield pid, log
+            # A count of written Parquet files reads only their footers.
+            n = store.read(GOLD, schemas.GOLD).count() if store.exists(GOLD) else None
+    except Exception:
+        log.record(pid, "pipeline", RUN_FAILED)
+        raise
+    log.record(pid, "pipeline", RUN_SUCCESS, records_counter=n)
+
+
 def run_scheduled_refresh(
     store: TableStore,
     fetches: DataFrame,
@@ -128,26 +155,10 @@ def run_scheduled_refresh(
     now: str | None = None,
     execution_id: str | None = None,
 ) -> DataFrame:
-    """Ingest, then refresh gold from the new bronze, inside one recorded
-    run whose ``records_counter`` is the gold row count.  If either step
-    fails the run is recorded FAILED, versions written by it are withdrawn
-    and the error is raised again."""
+    """Ingest, then refresh gold from the new bronze, as one recorded run: both
+    tables change together, or neither does."""
     now = run_clock(now)
-    log = RunLog(store)
-    pid = execution_id or new_execution_id()
-    log.record(pid, "pipeline", RUN_RUNNING)
-    written: list[str] = []
-    try:
-        new_bronze, bpath = ingest(store, fetches, bronze, now, parent_execution_id=pid, log=log)
-        written.append(bpath)
-        new_gold, gpath = refresh(store, new_bronze, gold, now)
-        written.append(gpath)
-        # A count of a committed Parquet version reads only file footers.
-        n = new_gold.count()
-    except Exception:
-        for p in written:
-            store.abort(p)
-        log.record(pid, "pipeline", RUN_FAILED)
-        raise
-    log.record(pid, "pipeline", RUN_SUCCESS, records_counter=n)
-    return new_gold
+    with recorded_run(store, execution_id) as (pid, log):
+        new_bronze, _ = ingest(store, fetches, bronze, now, parent_execution_id=pid, log=log)
+        refresh(store, new_bronze, gold, now)
+    return store.read(GOLD, schemas.GOLD)

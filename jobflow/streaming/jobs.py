@@ -41,7 +41,7 @@ def start_append_stream(
     if not store.exists(SOURCE):
         store.write(SOURCE, source.select(*schemas.SOURCE_COLUMNS), sort_within=["id"])
     # Batches are judged against the table as it was before the first of them.
-    seed = spark.read.schema(schemas.SOURCE).parquet(store.version_path(SOURCE, store.versions(SOURCE)[0]))
+    seed = store.read(SOURCE, schemas.SOURCE, at=store.versions(SOURCE)[0])
     reader = spark.readStream.schema(schemas.JOB_INSERTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -160,13 +160,19 @@ def _days_before(days: DataFrame, q: DataFrame) -> DataFrame:
     return j.select("_qid", acc.cast("long").alias("_acc"))
 
 
-def gold_points(gold: DataFrame) -> DataFrame:
+def gold_points(gold: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Gold counted per filter level, key and creation time, checkpointed to
     the shared folder: the lookup table of ``answer_search_requests``, worth
     building once when many batches of requests are answered against the
-    same gold."""
+    same gold.  With ``wanted``, only for the filter keys it holds."""
     shared_dir(gold.sparkSession)
-    return _gold_points(gold).checkpoint(eager=True)
+    points = _gold_points(gold)
+    return (_with_wanted_keys(points, wanted) if wanted is not None else points).checkpoint(eager=True)
+
+
+def _with_wanted_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    keys = wanted.select(*[F.col(c).alias(f"_wanted{c}") for c in _KEY]).distinct()
+    return rows.join(keys, [rows[c].eqNullSafe(keys[f"_wanted{c}"]) for c in _KEY], "left_semi")
 
 
 def answer_search_requests(requests: DataFrame, gold: DataFrame, points: DataFrame | None = None) -> DataFrame:
@@ -178,8 +184,37 @@ def answer_search_requests(requests: DataFrame, gold: DataFrame, points: DataFra
     passed in from ``gold_points`` to reuse them across calls."""
     shared_dir(requests.sparkSession)
     req = _request_level(valid_requests(requests)).checkpoint(eager=True)
-    pts = points if points is not None else gold_points(gold)
+    return _count_matches(req, points if points is not None else gold_points(gold, req))
+
+
+def explain_empty_searches(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """For every valid request without a match, how many jobs it finds once its
+    dates, its status or its workspace is dropped; null for a filter that it does
+    not have.
+
+    Each request without a match becomes up to three requests that lack a filter, and
+    these are counted like any other, so no request meets gold rows."""
+    shared_dir(requests.sparkSession)
+    req = _request_level(valid_requests(requests)).checkpoint(eager=True)
+    filters = {"dates": F.col("dated"), "status": F.col("st").isNotNull(), "workspace": F.col("ws").isNotNull()}
+    found = _count_matches(req, gold_points(gold, req)).where("matches = 0").select("request_id")
+    empty = req.join(found, "request_id", "left_semi").checkpoint(eager=True)
+    fewer = empty.withColumn("_dropped", F.explode(F.array_compact(F.array(*[F.when(given_, F.lit(n)) for n, given_ in filters.items()]))))
+    fewer = fewer.withColumns({
+        "request_id": F.concat_ws("/", "request_id", "_dropped"),
+        "dated": F.col("dated") & (F.col("_dropped") != "dates"),
+        "st": F.when(F.col("_dropped") != "status", F.col("st")), "ws": F.when(F.col("_dropped") != "workspace", F.col("ws")),
+    })
+    fewer = _request_level(fewer).checkpoint(eager=True)
+    counts = _count_matches(fewer, gold_points(gold, fewer)).select(
+        F.split_part("request_id", F.lit("/"), F.lit(1)).cast("long").alias("request_id"), F.split_part("request_id", F.lit("/"), F.lit(2)).alias("_dropped"), "matches"
+    )
+    wide = counts.groupBy("request_id").agg(*[F.max(F.when(F.col("_dropped") == n, F.col("matches"))).alias(f"without_{n}") for n in filters])
+    return empty.select("request_id").join(wide, "request_id", "left")
+
 
+def _count_matches(req: DataFrame, pts: DataFrame) -> DataFrame:
+    """request_id and matches of requests with a filter level, from gold points."""
     undated = req.where(~F.col("dated"))
     totals = pts.groupBy(*_KEY).agg(F.sum("n").alias("total"))
     # Null keys of the request levels are join keys too, hence null-safe.
@@ -229,20 +264,20 @@ def search_request_pages(requests: DataFrame, gold: DataFrame) -> DataFrame:
     shared_dir(requests.sparkSession)
     # Both branches read these; checkpoint once rather than rescan per branch.
     req = _request_level(valid_requests(requests)).select(
-        "request_id", *_KEY, "dated", "start_ts", "end_ts", "page_size", "page_index"
+        "request_id", *_KEY, "dated", "start_ts", "end_ts", *[F.col(c).cast("long").alias(c) for c in ("page_size", "page_index")]
     ).checkpoint(eager=True)
     first = (F.col("page_index") - 1) * F.col("page_size") + 1
     last = F.col("page_index") * F.col("page_size")
-    pts = _gold_rows(gold).checkpoint(eager=True)
+    pts = _with_wanted_keys(_gold_rows(gold), req).checkpoint(eager=True)
 
-    numbered = row_number_within(pts, _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
+    numbered = row_number_within(_with_wanted_keys(pts, req.where(~F.col("dated"))), _KEY, [F.col("id_enriquecimento").asc()], name="_rk")
     und = req.where(~F.col("dated")).select("request_id", *_KEY, F.explode(F.sequence(first, last)).alias("_rk"))
     n = numbered.select(*[F.col(c).alias(f"_n{c}") for c in _KEY], F.col("_rk").alias("_nrk"), "id_enriquecimento")
     cond = [und[c].eqNullSafe(n[f"_n{c}"]) for c in _KEY] + [und["_rk"] == n["_nrk"]]
     a = und.join(n, cond).select("request_id", F.col("_rk").cast("long").alias("position"), "id_enriquecimento")
 
     dreq = req.where(F.col("dated") & (F.col("start_ts") <= F.col("end_ts")))
-    d = _dated_pages(dreq, pts, first, last)
+    d = _dated_pages(dreq, _with_wanted_keys(pts, dreq), first, last)
     return a.unionByName(d)
 
 
@@ -324,13 +359,6 @@ def _dated_pages(dreq: DataFrame, pts: DataFrame, first: Column, last: Column) -
     ranked = row_number_within(used, bk, [F.col("id_enriquecimento").asc()], name="_rk")
     sizes = used.groupBy(*bk).agg(F.count(F.lit(1)).alias("_n"))
     sz = sizes.select(*[F.col(c).alias(f"_z{c}") for c in _KEY + ["_unit", "_b"]], "_n")
-    w = whole.join(sz, [whole[c].eqNullSafe(sz[f"_z{c}"]) for c in _KEY + ["_unit", "_b"]])
-    w = w.select("request_id", *_KEY, "_unit", "_b", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_e").cast("long"), F.col("_n")))).alias("_rk"))
-    rk = ranked.select(*[F.col(c).alias(f"_y{c}") for c in _KEY + ["_unit", "_b", "_rk"]], "id_enriquecimento")
-    from_whole = w.join(rk, [w[c].eqNullSafe(rk[f"_y{c}"]) for c in _KEY + ["_unit", "_b", "_rk"]]).select(
-        "request_id", "id_enriquecimento"
-    )
-
     # The two end seconds, unless a whole bucket already covers them.
     ends = r.select(
         "request_id", *_KEY, "start_ts", "end_ts",
@@ -347,6 +375,17 @@ def _dated_pages(dreq: DataFrame, pts: DataFrame, first: Column, last: Column) -
         F.col("data_criacao").between(F.col("start_ts"), F.col("end_ts"))
     ).select("request_id", "id_enriquecimento")
 
+    w = whole.join(sz, [whole[c].eqNullSafe(sz[f"_z{c}"]) for c in _KEY + ["_unit", "_b"]])
+    # A page past the last match has no rows: its request needs no ranks at all.
+    sums = [df.groupBy("request_id").agg(n.alias("_m")) for df, n in ((w, F.sum("_n")), (from_ends, F.count("*")))]
+    matches = sums[0].unionByName(sums[1]).groupBy("request_id").agg(F.sum("_m").alias("_m"))
+    w = w.join(matches, "request_id").where(F.col("_m") >= F.col("_s"))
+    w = w.select("request_id", *_KEY, "_unit", "_b", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_e").cast("long"), F.col("_n")))).alias("_rk"))
+    rk = ranked.select(*[F.col(c).alias(f"_y{c}") for c in _KEY + ["_unit", "_b", "_rk"]], "id_enriquecimento")
+    from_whole = w.join(rk, [w[c].eqNullSafe(rk[f"_y{c}"]) for c in _KEY + ["_unit", "_b", "_rk"]]).select(
+        "request_id", "id_enriquecimento"
+    )
+
     cands = from_whole.unionByName(from_ends).join(r.select("request_id", "_s", "_e"), "request_id")
     win = Window.partitionBy("request_id").orderBy("id_enriquecimento")
     pos = cands.withColumn("position", F.row_number().over(win).cast("long"))

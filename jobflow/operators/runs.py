@@ -7,9 +7,10 @@ events), so it gives the same answer whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.operators.ranking import global_row_number
 from jobflow.schemas import RUN_FAILED, RUN_RUNNING, RUN_SUCCESS
 
 
@@ -98,6 +99,62 @@ def run_outcomes_per_day(events: DataFrame) -> DataFrame:
     )
 
 
+def _minutes(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+
+
+def audit_refresh_runs(events: DataFrame) -> DataFrame:
+    """Per refresh run: the outcome of its ingestion, the step that failed, the
+    minutes both steps took, and the change of the gold row count since the last
+    run before it that recorded one.
+
+    Runs are numbered in order of their start over range partitions, so the run
+    before is found by a join, however many runs there are."""
+    runs = refresh_runs(events)
+    named = events.where((F.col("run_kind") == "ingestion") & F.col("parent_execution_id").isNotNull())
+    named = named.select("execution_id", F.col("parent_execution_id").alias("parent")).distinct()
+    # Of several ingestions the latest counts; a null start is the least of a maximum.
+    steps = named.join(ingestion_runs(events), "execution_id").groupBy("parent").agg(
+        F.max(F.struct("started_at", "execution_id", "finished_at", "status")).alias("i")
+    )
+    counted = runs.where(F.col("started_at").isNotNull() & F.col("records_counter").isNotNull())
+    counted = global_row_number(counted.select("execution_id", "started_at", "records_counter"), [F.col("started_at"), F.col("execution_id")], name="n")
+    before = counted.select((F.col("n") + 1).alias("n"), F.col("records_counter").alias("before"))
+    changes = counted.join(before, "n").select("execution_id", (F.col("records_counter") - F.col("before")).alias("count_change"))
+    out = runs.join(steps.withColumnRenamed("parent", "execution_id"), "execution_id", "left").join(changes, "execution_id", "left")
+    failed = F.when(F.col("i.status").eqNullSafe(RUN_SUCCESS), F.lit("processing")).otherwise(F.lit("ingestion"))
+    return out.select(
+        "execution_id", "started_at", "status", F.col("i.status").alias("ingestion_status"),
+        F.when(F.col("status") == RUN_FAILED, failed).alias("failed_step"),
+        _minutes(F.col("i.started_at"), F.col("i.finished_at")).alias("ingestion_minutes"),
+        _minutes(F.col("i.finished_at"), F.col("finished_at")).alias("processing_minutes"),
+        "count_change",
+    )
+
+
+def refresh_outages(events: DataFrame) -> DataFrame:
+    """Unbroken series of refresh runs without success, in order of their start:
+    when each began, how many runs failed or stayed open, when gold was last and
+    next refreshed, and the minutes between.
+
+    All runs are numbered, and so are those without success; inside a series
+    the two numbers grow together, so their difference names the series."""
+    order = [F.col("started_at"), F.col("execution_id")]
+    runs = global_row_number(refresh_runs(events).where("started_at is not null"), order, name="n")
+    bad = global_row_number(runs.where(F.col("status") != RUN_SUCCESS), order, name="k")
+    series = bad.groupBy((F.col("n") - F.col("k")).alias("series")).agg(
+        F.min(F.struct("n", "execution_id", "started_at")).alias("first"), F.max("n").alias("last"),
+        F.count_if(F.col("status") == RUN_FAILED).alias("failed_runs"), F.count_if(F.col("status") == RUN_RUNNING).alias("open_runs"),
+    )
+    before = runs.select((F.col("n") + 1).alias("_from"), F.col("finished_at").alias("last_good_at"))
+    after = runs.select((F.col("n") - 1).alias("_to"), F.col("finished_at").alias("recovered_at"))
+    out = series.withColumns({"_from": F.col("first.n"), "_to": F.col("last")}).join(before, "_from", "left").join(after, "_to", "left")
+    return out.select(
+        F.col("first.execution_id").alias("first_execution_id"), F.col("first.started_at").alias("began_at"), "failed_runs", "open_runs",
+        "last_good_at", "recovered_at", _minutes(F.col("last_good_at"), F.col("recovered_at")).alias("minutes_without_refresh"),
+    )
+
+
 # Expected-result SQL over a table named run_events, used by the tests.
 _FOLD_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_events WHERE run_kind = '{kind}'),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobflow.operators import crawl as C
+from jobflow.operators import history as H
 from jobflow.operators import runs as U
 from jobflow.plans.common import table
 
@@ -69,3 +70,19 @@ def run_outcomes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl: announced pages, pages taken, records, ids, stop page."""
     return C.crawl_run_summary(fetches(spark, tables_dir))
+
+
+def job_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each job was served in, and from when to when it held."""
+    return H.job_state_history(fetches(spark, tables_dir))
+
+
+def audit_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per refresh run: the failed step, the minutes of both steps, and the
+    change of the gold row count."""
+    return U.audit_refresh_runs(events(spark, tables_dir))
+
+
+def refresh_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of refresh runs without success, and how long gold went without."""
+    return U.refresh_outages(events(spark, tables_dir))

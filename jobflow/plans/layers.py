@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobflow import schemas
 from jobflow.operators import analytics as A
 from jobflow.operators import gold as G
+from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
 from jobflow.plans import refresh as RF
@@ -125,3 +126,40 @@ def source_to_gold(spark: SparkSession, tables_dir: str, now: str | None = AS_OF
 def overview_from_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Overview counts over the gold table built from the upstream table."""
     return A.overview(source_to_gold(spark, tables_dir, root=root))
+
+
+def full_cycle(
+    store: TableStore, source: DataFrame, inserts: DataFrame, bronze: DataFrame, gold: DataFrame, now: str | None = None, limit: int = 100
+) -> DataFrame:
+    """One round of the whole system as one recorded run: append the accepted
+    insert batches upstream (rejected ones stay in ``verdicts`` with their reason),
+    crawl the upstream table into bronze, and refresh gold.  The upstream table,
+    bronze and gold change together; if any step fails, none does."""
+    now = run_clock(now)
+    with RF.recorded_run(store) as (run_id, log):
+        verdicts = M.insert_batch_verdicts(inserts, source)
+        store.write("verdicts", verdicts)
+        store.write("source", M.append_jobs(source, inserts, store.read("verdicts", verdicts.schema)), sort_within=["id"])
+        crawl_id = new_execution_id()
+        fetches = land_pages(store, store.read("source", schemas.SOURCE), crawl_id, limit)
+        new_bronze, _ = RF.ingest(store, fetches, bronze, now, crawl_id, parent_execution_id=run_id, log=log)
+        RF.refresh(store, new_bronze, gold, now)
+    return store.read(RF.GOLD, schemas.GOLD)
+
+
+def run_full_cycle(spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None) -> DataFrame:
+    """Gold after one full round over the given tables (see ``full_cycle``)."""
+    tables = (table(spark, tables_dir, n) for n in ("source_jobs", "job_inserts", "bronze_jobs", "gold_jobs"))
+    return full_cycle(fresh_store(spark, "run_full_cycle", root), *tables, now)
+
+
+def gold_size_class_changes(spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None) -> DataFrame:
+    """Jobs whose size class or status a scheduled refresh changes: gold as of the
+    commit before it against gold as of its own."""
+    store = fresh_store(spark, "gold_size_class_changes", root)
+    with store.change():
+        for name, given in ((RF.BRONZE, "bronze_jobs"), (RF.GOLD, "gold_jobs")):
+            store.write(name, table(spark, tables_dir, given))
+    RF.run_scheduled_refresh(store, table(spark, tables_dir, "page_fetches"), now=now)
+    before, after = store.versions(RF.GOLD)[-2:]
+    return Q.gold_size_class_changes(*(store.read(RF.GOLD, schemas.GOLD, at=n) for n in (before, after)))

@@ -113,3 +113,8 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_request_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requested result page of every valid logged search."""
     return R.search_request_pages(table(spark, tables_dir, "search_requests"), gold(spark, tables_dir))
+
+
+def explain_empty_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every valid search without a match finds with one filter less."""
+    return R.explain_empty_searches(table(spark, tables_dir, "search_requests"), gold(spark, tables_dir))

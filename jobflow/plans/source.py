@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobflow import schemas
+from jobflow.operators import forecast
 from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
@@ -62,3 +63,8 @@ def append_jobs(spark: SparkSession, tables_dir: str, root: str | None = None) -
 def source_gold_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job ids found only in the upstream table or only in gold."""
     return Q.source_gold_gap(source(spark, tables_dir), gold(spark, tables_dir))
+
+
+def forecast_durations(spark: SparkSession, tables_dir: str, since: str = "2026-04-01") -> DataFrame:
+    """Expected minutes, and an upper bound, of every job created from ``since`` on."""
+    return forecast.forecast_durations(source(spark, tables_dir), since)

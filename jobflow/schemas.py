@@ -61,24 +61,6 @@ PAGE_META = T.StructType(
     ]
 )
 
-PAGE = T.StructType(
-    [
-        T.StructField("current_page", T.IntegerType()),
-        T.StructField("items_per_page", T.IntegerType()),
-        T.StructField("total_items", T.LongType()),
-        T.StructField("total_pages", T.LongType()),
-        T.StructField("data", T.ArrayType(PAGE_RECORD)),
-    ]
-)
-
-# A landed page body, with each record kept as JSON text (unknown fields survive).
-PAGE_BODY = T.StructType(
-    [
-        T.StructField("meta", PAGE_META),
-        T.StructField("data", T.ArrayType(T.StringType())),
-    ]
-)
-
 PAGE_FETCHES = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -157,6 +139,7 @@ TABLES = {
     "source_jobs": SOURCE,
     "job_inserts": JOB_INSERTS,
     "page_fetches": PAGE_FETCHES,
+    "late_fetches": PAGE_FETCHES,
     "bronze_jobs": BRONZE,
     "gold_jobs": GOLD,
     "run_events": RUN_EVENTS,

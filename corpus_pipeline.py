@@ -20,22 +20,27 @@ from jobflow.session import new_workspace
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Without documents that the network, learned from `labels`, calls toxic."""
     return drop_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group that shares three quarters of its five-word shingles."""
     return keep_one_of_each(docs, width=5, percent=75)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Without documents that hold an item of `benchmark`, or nearly one."""
     return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts masked."""
     return mask_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pieces of the documents' tokens, packed into sequences of 2048."""
     return pack_documents(docs, word_tokenizer(), size=2048)
 
 

@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow.llm.components import connected_components, follow_to_root
@@ -347,17 +348,32 @@ def early_items(percent: int):
     return run
 
 
+def keyed_rows(documents: DataFrame, folder: str) -> DataFrame:
+    """`row` and `key`: each row with a number of its own, the same whenever it is read.
+
+    In Parquet files a row has a place already: its file, numbered in a table under
+    `folder`, and its index there. Other rows are stored under `folder` with their key.
+    """
+    spark = documents.sparkSession
+    try:
+        rows = documents.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    except AnalysisException:
+        documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(f"{folder}/rows")
+        return spark.read.parquet(f"{folder}/rows")
+    numbers = F.row_number().over(Window.orderBy("file")).cast("long")
+    rows.select("file").distinct().select("file", numbers.alias("number")).write.parquet(f"{folder}/files")
+    # A row for each file: fewer than the driver has listed to plan the read.
+    files = F.broadcast(spark.read.parquet(f"{folder}/files"))
+    return rows.join(files, "file").select("row", (F.shiftleft("number", 32) + F.col("at")).alias("key"))
+
+
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near copies: of each group that `link_similar` finds,
     one with the smallest doc_id stays, unchanged.
 
-    Rows that share a doc_id, or have none, count as documents of their own. For
-    that, rows are stored with a key each, which stays the same when they are read again.
+    Rows that share a doc_id, or have none, count as documents of their own.
     """
-    spark = documents.sparkSession
-    path = f"{new_workspace(spark, 'near-copies')}/rows"
-    documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = keyed_rows(documents, new_workspace(documents.sparkSession, "near-copies"))
     groups = link_similar(rows.select(F.col("key").alias("doc_id"), "row.text"), width, percent).selectExpr("doc_id key", "component_id")
     ids = rows.select("key", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"))
     kept = groups.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("least.key")

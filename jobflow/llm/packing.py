@@ -99,7 +99,7 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, END_TOKEN after each text, and the number of ids by text."""
-        words = split_words(texts, fold_case=True)
+        words = split_words(texts)  # special tokens depend on case
         distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.clear()

@@ -210,6 +210,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, held_out: Column, p
     share = F.when(F.col("toxic") == 1, min(1.0, per_class / counts[1])).otherwise(min(1.0, per_class / counts[0]))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
+    # In one order, so that the same rows always train the same network.
+    rows = sorted(rows)
     return [r["text"].encode() for r in rows], np.array([r["toxic"] for r in rows], np.float64)
 
 

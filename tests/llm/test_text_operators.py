@@ -240,6 +240,12 @@ def test_packed_pieces_give_back_all_tokens(documents, texts):
     for i, t in texts.items():
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         assert np.frombuffer(b"".join(p.tokens for p in own), np.uint32).tolist() == [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_TOKEN]
+
+
+def test_special_tokens_keep_their_case():
+    encoder = packing.WordTokens(queries.word_tokenizer())
+    for text in ("<|ENDOFTEXT|> <|endoftext|> Word word", "<|endoftext|> WORD"):
+        assert encoder.encode([text.encode()])[0].tolist()[:-1] == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     for s in {p.sequence_id for p in pieces}:
         own = sorted((p for p in pieces if p.sequence_id == s), key=lambda p: p.offset)
         ends = np.cumsum([p.length for p in own]).tolist()

@@ -10,6 +10,7 @@ from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
 from jobflow.plans.common import fresh_store, gold, table
+from jobflow.sources import generator
 
 
 def source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +69,10 @@ def source_gold_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_durations(spark: SparkSession, tables_dir: str, since: str = "2026-04-01") -> DataFrame:
     """Expected minutes, and an upper bound, of every job created from ``since`` on."""
     return forecast.forecast_durations(source(spark, tables_dir), since)
+
+
+def grow_source_jobs(spark: SparkSession, tables_dir: str, first_tick: str = "2026-05-01T00:10:00", root: str | None = None) -> DataFrame:
+    """The upstream table after an hour of the demo timer."""
+    store = fresh_store(spark, "grow_source_jobs", root)
+    store.write(generator.SOURCE_TABLE, source(spark, tables_dir))
+    return generator.grow_source_jobs(store, first_tick)

@@ -8,10 +8,18 @@ recomputes the same rows.  ``spark.range`` distributes the row numbers.
 
 from __future__ import annotations
 
+import calendar
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobflow.schemas import SOURCE_COLUMNS
+from jobflow.schemas import SOURCE, SOURCE_COLUMNS
+from jobflow.session import run_clock
+from jobflow.sources.tables import TableStore
+
+#: The upstream job table in a store.
+SOURCE_TABLE = "source"
 
 # Demo generator settings: name prefix, name numbers 1-5000, contacts 0-1500,
 # and the status mix.  The demo draws anew at each status branch (CANCELED
@@ -68,9 +76,20 @@ def generate_jobs(spark: SparkSession, n: int = 5000, seed: int = 0, now: str =
     return spark.range(start, start + n).select(*job_columns(F.col("id"), seed, now)).select(*SOURCE_COLUMNS)
 
 
+def grow_source_jobs(store: TableStore, first_tick: str, ticks: int = 6, rows_per_tick: int = 5000, seed: int = 0) -> DataFrame:
+    """Insert a batch of generated jobs into the store's upstream table at each of
+    ``ticks`` moments ten minutes apart, and return the table.  Row numbers go on
+    after the rows that it has, so no id repeats."""
+    start = store.read(SOURCE_TABLE, SOURCE).count()
+    for k in range(ticks):
+        now = run_clock(_dt.datetime.fromisoformat(first_tick) + _dt.timedelta(minutes=10 * k))
+        store.append(SOURCE_TABLE, generate_jobs(store.spark, rows_per_tick, seed, now, start + k * rows_per_tick), "id")
+    return store.read(SOURCE_TABLE, SOURCE)
+
+
 def start_generator_stream(
     spark: SparkSession,
-    out_dir: str,
+    store: TableStore,
     checkpoint: str,
     rows_per_batch: int = 5000,
     seed: int = 0,
@@ -79,25 +98,27 @@ def start_generator_stream(
     start_time=None,
     tick_minutes: int = 10,
 ):
-    """A stream that appends ``rows_per_batch`` generated jobs every
-    ``interval`` to the Parquet folder ``out_dir``.  The rate source numbers
-    rows across micro-batches and resumes from the checkpoint, so a restart
-    continues the sequence instead of repeating it."""
+    """A stream that inserts ``rows_per_batch`` generated jobs every ``interval``
+    into the store's upstream table.  The rate source numbers rows across
+    micro-batches and resumes from the checkpoint, so a restart continues the
+    sequence; a micro-batch's number is committed with its rows, so none is
+    inserted twice."""
     reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
     # Each micro-batch's timestamp advances one timer tick from start_time.
     reader = reader.option("advanceMillisPerBatch", tick_minutes * 60_000)
     if start_time is not None:
-        import calendar
-
         reader = reader.option("startTimestamp", calendar.timegm(start_time.timetuple()) * 1000)
     src = reader.load()
     now = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
-    row = F.col("value") + F.lit(start)
-    out = src.select(*_stream_columns(row, seed, now))
-    return (
-        out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval).start()
-    )
+    out = src.select(*_stream_columns(F.col("value") + F.lit(start), seed, now))
+
+    def insert(batch: DataFrame, number: int) -> None:
+        name = f"stream {checkpoint}"
+        if number > store.state()["notes"].get(name, -1):
+            with store.change({name: number}):
+                store.append(SOURCE_TABLE, batch, "id")
+
+    return out.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
 
 
 def _stream_columns(row: Column, seed: int, now: Column) -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from jobflow import schemas
 from jobflow.operators import crawl as C
+from jobflow.operators.quality import bronze_payload_check
 from jobflow.plans import refresh as RF
 from jobflow.plans.runlog import RunLog
 from jobflow.sources.tables import TableStore
@@ -129,3 +130,23 @@ def test_incremental_refresh_touches_only_changed(spark, scratch, edge_bronze):
     stamps = {r["id_enriquecimento"]: str(r["data_atualizacao_dw"]) for r in g2.collect()}
     assert stamps[uid(1)] == "2024-06-01 00:00:00"
     assert {v for k, v in stamps.items() if k != uid(1)} == {"2024-04-01 00:00:00"}
+
+
+def test_only_whole_json_objects_with_a_data_list_are_pages(spark):
+    good = body(1, 1, recs(1))
+    bodies = {good: True, f"\n {good}\n": True, f"{good} and more": False, good + good: False, good[:-1]: False, f"[{good}]": False}
+    bodies |= {'{"data": "[1"}': False, '{"data": {"a": []}}': False, '{"meta": {}}': False, "": False}
+    rows = [fetch(n, str(n), 1, 1, 200, b) for n, b in enumerate(bodies)]
+    outcomes = {r["fetch_id"]: r["ok"] for r in C.attempt_outcomes(spark.createDataFrame(rows, schemas.PAGE_FETCHES)).collect()}
+    assert [outcomes[n] for n in range(len(bodies))] == list(bodies.values())
+    crawled = C.crawl_pages(spark.createDataFrame(rows, schemas.PAGE_FETCHES)).collect()
+    assert sorted(r["fetch_id"] for r in crawled) == [0, 1]
+
+
+def test_payloads_are_judged_as_whole_texts(spark):
+    record = recs(1)[0]
+    good = json.dumps({"data": record, "meta": {}})
+    cases = [(good, None), (f"\n{good}", None), (f"{good} x", "not_json"), (f"[{good}]", "not_json"), (json.dumps({"data": "{"}), "no_data"), (None, "not_json")]
+    for payload, reason in cases:
+        found = bronze_payload_check(spark.createDataFrame([(uid(1), payload, None, None, "1", 1)], schemas.BRONZE)).collect()
+        assert [r["reason"] for r in found] == ([reason] if reason else []), payload

@@ -163,3 +163,17 @@ def gold_size_class_changes(spark: SparkSession, tables_dir: str, now: str | Non
     RF.run_scheduled_refresh(store, table(spark, tables_dir, "page_fetches"), now=now)
     before, after = store.versions(RF.GOLD)[-2:]
     return Q.gold_size_class_changes(*(store.read(RF.GOLD, schemas.GOLD, at=n) for n in (before, after)))
+
+
+def upkeep_storage(spark: SparkSession, tables_dir: str, refreshes: int = 6, keep: int = 2, root: str | None = None) -> DataFrame:
+    """What a store holds after ``refreshes`` gold refreshes of which it keeps the last
+    ``keep`` commits: folders, files and bytes of each table."""
+    store = fresh_store(spark, "upkeep_storage", root)
+    with store.change():
+        for name, given in ((RF.BRONZE, "bronze_jobs"), (RF.GOLD, "gold_jobs")):
+            store.write(name, table(spark, tables_dir, given))
+    for _ in range(refreshes):
+        with RF.recorded_run(store):
+            RF.refresh(store, now=AS_OF)
+        store.expire(keep)
+    return store.storage()

@@ -116,6 +116,7 @@ def start_refresh_stream(
     available_now: bool = True,
     processing_time: str = "5 minutes",
     max_files_per_trigger: int | None = None,
+    keep_commits: int = 20,
 ) -> StreamingQuery:
     """Start the stream over landed page-fetch Parquet files in ``landing``.
 
@@ -123,7 +124,8 @@ def start_refresh_stream(
     refreshed from all of bronze once, as the scheduled refresh would; a start
     that was interrupted is completed by the next one.
     ``available_now`` processes what has landed and stops (for scheduled or
-    test runs); otherwise it triggers every ``processing_time``.
+    test runs); otherwise it triggers every ``processing_time``.  Table folders that
+    the stream wrote go once none of the newest ``keep_commits`` commits names them.
     """
     now = run_clock(now) if now else None
     prepare_layers(store, bronze, gold, run_clock(now), with_gold)
@@ -138,6 +140,7 @@ def start_refresh_stream(
             apply_fetches(store, batch, run_clock(now), with_gold)
             if with_gold and with_overview:
                 store.write(OVERVIEW, overview(store.read(GOLD, schemas.GOLD)))
+        store.expire(keep_commits)
 
     reader = spark.readStream.schema(schemas.PAGE_FETCHES)
     if max_files_per_trigger:

@@ -16,6 +16,7 @@ from jobflow.operators import gold as G
 from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
+from jobflow.operators import repair as R
 from jobflow.plans import refresh as RF
 from jobflow.plans.common import AS_OF, fresh_store, table
 from jobflow.session import new_execution_id, run_clock
@@ -177,3 +178,33 @@ def upkeep_storage(spark: SparkSession, tables_dir: str, refreshes: int = 6, kee
             RF.refresh(store, now=AS_OF)
         store.expire(keep)
     return store.storage()
+
+
+def recover(store: TableStore, source: DataFrame, bronze: DataFrame, gold: DataFrame, now: str | None = None) -> DataFrame:
+    """Refresh gold although bronze holds damaged records, as one recorded run.
+
+    Damaged records are restored from the upstream table.  Of those that it lacks, records
+    with missing fields stay; all others move to ``quarantine`` with their reason, and their
+    jobs keep the gold rows they have.  All three tables change together, or none does."""
+    now = run_clock(now)
+    with RF.recorded_run(store):
+        damaged = Q.bronze_payload_check(bronze)
+        store.write("damaged", damaged)
+        checked = R.repair_bronze(bronze, store.read("damaged", damaged.schema), source, now)
+        lost = F.coalesce(F.col("reason") != "missing_field", F.lit(False))
+        store.write("quarantine", checked.where(lost))
+        store.write(RF.BRONZE, checked.where(~lost).drop("reason"), sort_within=["id"])
+        RF.refresh(store, gold=gold, now=now)
+    return store.read(RF.GOLD, schemas.GOLD)
+
+
+def recover_refresh(spark: SparkSession, tables_dir: str, now: str | None = AS_OF, root: str | None = None) -> DataFrame:
+    """Gold after a refresh that mends or sets aside damaged bronze records."""
+    tables = (table(spark, tables_dir, n) for n in ("source_jobs", "bronze_jobs", "gold_jobs"))
+    return recover(fresh_store(spark, "recover_refresh", root), *tables, now)
+
+
+def trace_outdated_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upstream jobs that gold lacks or shows in an old state, and the step each waits for."""
+    landed = RF.bronze_updates(table(spark, tables_dir, "page_fetches"), AS_OF)
+    return R.trace_outdated_jobs(table(spark, tables_dir, "source_jobs"), landed, table(spark, tables_dir, "bronze_jobs"), table(spark, tables_dir, "gold_jobs"))

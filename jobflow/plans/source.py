@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobflow import schemas
-from jobflow.operators import forecast
+from jobflow.operators import forecast, load
 from jobflow.operators import merge as M
 from jobflow.operators import paging as P
 from jobflow.operators import quality as Q
@@ -76,3 +76,8 @@ def grow_source_jobs(spark: SparkSession, tables_dir: str, first_tick: str = "20
     store = fresh_store(spark, "grow_source_jobs", root)
     store.write(generator.SOURCE_TABLE, source(spark, tables_dir))
     return generator.grow_source_jobs(store, first_tick)
+
+
+def job_load_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs started, ended and in progress at once, for each clock hour."""
+    return load.job_load_per_hour(source(spark, tables_dir))

@@ -2,16 +2,18 @@
 
 CGK walks turn edit distance into Hamming distance: two strings are read with the
 same random moves, so they fall into step again soon after an edit. Samples of a
-few places of the walk then serve as hash keys, and windows of an item's size that
+few places of the walk serve as hash keys, and windows about as long as an item that
 share a key with it in any of many repeats are compared exactly.
 
-Only windows that can hold an item are walked. With at most k edits, two of an
-item's k + 2 pieces are intact, in about the right distance from each other.
+The moves of a walk repeat every eight steps. Where eight steps lead is worked out
+once for each byte of a text, and walks from all windows follow these jumps.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +21,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.llm.repeats import run_starts
-from jobflow.llm.words import BYTE_VALUES, powers, prefix_sums, text_chunks
+from jobflow.llm.words import BYTE_VALUES, powers, prefix_sums, ranges, text_chunks
 
-#: Bytes of a piece that are looked up, fewer in items under ten times as long, and
-#: share of an item that may be edited.
-PIECE, EDITS = 8, 0.1
-#: Independent walks, places of a walk in one key, and keys of each walk. If only
-#: 30 % of the places of two walks agree, one of the 256 keys still does with a
-#: chance of 99.9 %; for unrelated strings, at 8 %, the chance is 12 %.
-WALKS, SAMPLED, REPEATS = 4, 3, 64
-#: Items whose pieces are looked up in one pass over the texts.
-ITEM_BLOCK = 20_000
-FILTER_BITS = 22
+#: Share of an item that may be edited.
+EDITS = 0.1
+#: Steps after which the moves of a walk repeat.
+PERIOD = 8
+#: Places of a walk in one key, and keys of each walk.
+SAMPLED, REPEATS = 2, 20
+#: Items with fewer bytes have no edits to spare and are looked for as they are.
+SHORTEST = 10
+#: Items that are looked for in one pass over the texts, and bytes walked together.
+ITEM_BLOCK, WALKED = 5_000, 1 << 18
 
 
 def lower(text: bytes) -> bytes:
     return text.decode("utf-8", "replace").lower().encode("utf-8", "surrogatepass")
 
 
-def walks(strings: np.ndarray, lengths: np.ndarray, seed: int = 11) -> np.ndarray:
-    """WALKS independent CGK embeddings of each row of bytes, (walk, row, step), three
-    times as long as the rows. At each step a random bit, chosen by the walk, the
-    step and the byte, says whether to move on; past its end a string reads as zeros."""
-    steps, rows = 3 * strings.shape[1], len(strings)
-    moves = np.random.default_rng(seed).integers(0, 2, (steps, WALKS * 256))
-    flat = np.concatenate([strings, np.zeros((rows, 1), np.uint8)], 1).ravel()
-    begin = np.tile(np.arange(rows) * (strings.shape[1] + 1), WALKS)
-    end, table = begin + np.tile(lengths, WALKS), np.repeat(np.arange(WALKS) * 256, rows)
-    out, at = np.zeros((steps, WALKS * rows), np.uint8), begin.copy()
-    for step in range(steps):
-        out[step] = flat[at]
-        at += moves[step][table + out[step]]
-        np.minimum(at, end, out=at)
-    return out.T.reshape(WALKS, rows, steps)
-
-
-def share_a_key(a: np.ndarray, b: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
-    """Whether walks a and b agree on all places of one of the samples. Places are
-    taken from the part where strings of this length have not ended."""
-    places = (np.random.default_rng(seed).random((REPEATS * SAMPLED, 1)) * lengths * 1.8).astype(np.int64).T
-    row = np.arange(len(a))[:, None]
-    return (a[row, places] == b[row, places]).reshape(len(a), REPEATS, SAMPLED).all(2).any(1)
+def window_length(item: int) -> int:
+    """Bytes of the windows in which an item is looked for: a power of two, so that items
+    of similar length share their walks."""
+    return 1 << int(np.log2(item * 0.8))
+
+
+def repeats_of(window: int) -> tuple[int, int]:
+    """Bytes read at each place, and walks. Short windows hold less, so they are read in
+    smaller parts and more often."""
+    return (6, 1) if window >= 64 else (3, 3)
+
+
+def jumps(raw: np.ndarray, walk: int) -> np.ndarray:
+    """Where PERIOD steps of a walk lead from each byte. A step moves on by one or not at
+    all, as the step and the byte there decide; each byte value moves in half of them."""
+    rng = np.random.default_rng([11, walk])
+    moves = np.array([rng.permutation(PERIOD) % 2 for _ in range(256)]).T
+    at, padded = np.arange(len(raw)), np.concatenate([raw, np.zeros(PERIOD, np.uint8)])
+    for move in moves:
+        at += move[padded.take(at)]
+    return np.minimum(at, len(raw) - 1, out=at)
+
+
+def sampled_keys(parts: np.ndarray, jump: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
+    """The keys, (repeat, start), of the walks from all starts: hashes of what each reads
+    at SAMPLED random places inside the window."""
+    places = max(3, window * 2 // (PERIOD * 5) * 2)
+    rng = np.random.default_rng([window, walk])
+    chosen = np.sort([rng.choice(places, SAMPLED, replace=False) for _ in range(REPEATS)], 1)
+    at, read = starts, []
+    for _ in range(chosen.max() + 1):
+        read.append(parts.take(at, mode="clip"))
+        at = jump.take(at)
+    keys = np.zeros((REPEATS, len(starts)), np.uint64)
+    for k, sample in enumerate(chosen):
+        keys[k] = walk * REPEATS + k
+        for place in sample:
+            keys[k] += read[place]
+            keys[k] *= np.uint64(0x9E3779B97F4A7C15)
+    return keys
 
 
 def edit_distance(item: bytes, region: bytes) -> tuple[int, int]:
@@ -83,80 +102,84 @@ def edit_distance(item: bytes, region: bytes) -> tuple[int, int]:
     return best
 
 
+class Keys:
+    """Keys of the windows of items that share a window length, in order."""
+
+    def __init__(self, window: int, numbers: list[int], texts: list[bytes]):
+        self.window = window
+        self.part, self.walks = repeats_of(window)
+        raw = np.frombuffer(b"".join(t + bytes(2 * window) for t in texts), np.uint8)
+        lengths = np.array([len(t) for t in texts])
+        first = np.cumsum(lengths + 2 * window) - lengths - 2 * window
+        # A window may reach beyond its item by half: keys from its first half still count.
+        counts = lengths - window // 2
+        starts = ranges(first, counts)
+        parts = piece_hashes(raw, self.part)
+        keys = np.concatenate([sampled_keys(parts, jumps(raw, w), starts, window, w) for w in range(self.walks)])
+        order = np.argsort(keys, axis=None, kind="stable")
+        self.keys = keys.ravel()[order]
+        self.item = np.repeat(numbers, counts)[order % len(starts)]
+        self.place = (starts - np.repeat(first, counts))[order % len(starts)]
+        self.shift = np.uint64(64 - min(24, int(np.log2(len(order))) + 5))
+        self.likely = np.zeros(1 << 64 - int(self.shift), bool)
+        self.likely[self.keys >> self.shift] = True
+
+    def candidates(self, raw: np.ndarray, jump: list[np.ndarray], parts: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(item, where it would start) for all windows from before `end` that share a key."""
+        starts = np.arange(0, end, max(1, self.window // 8))
+        for walk in range(self.walks):
+            for keys in sampled_keys(parts, jump[walk], starts, self.window, walk):
+                at = np.flatnonzero(self.likely.take((keys >> self.shift).view(np.int64)))
+                low, high = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+                same = ranges(low, high - low)
+                yield self.item[same], np.repeat(starts[at], high - low) - self.place[same]
+
+
 class Items:
-    """Benchmark items with their pieces."""
+    """Benchmark items with the keys of their windows."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        folded = [(i, t.lower().strip().encode()) for i, t in zip(ids, texts)]
-        kept = [(i, t) for i, t in folded if len(t) >= 2 * PIECE]
+        kept = [(i, t.lower().strip().encode("utf-8", "surrogatepass")) for i, t in zip(ids, texts)]
+        kept = [(i, t) for i, t in kept if t]
         self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
         self.edits = np.array([int(EDITS * len(t)) for t in self.texts], np.int64)
-        pieces: dict[int, list[tuple[int, int, bytes]]] = {}
-        for k, (text, edits) in enumerate(zip(self.texts, self.edits.tolist())):
-            width = len(text) // (edits + 2)
-            size = min(PIECE, width)
-            pieces.setdefault(size, []).extend((k, at, text[at : at + size]) for at in range(0, width * (edits + 2), width))
-        #: For each size of pieces: their hashes in order, items, places, and a filter.
-        self.tables = {}
-        for size, found in pieces.items():
-            owner, place, parts = zip(*found)
-            hashes = piece_hashes(np.frombuffer(b"".join(parts), np.uint8), size)[::size]
-            order = np.argsort(hashes, kind="stable")
-            likely = np.zeros(1 << FILTER_BITS, bool)
-            likely[hashes >> np.uint64(64 - FILTER_BITS)] = True
-            self.tables[size] = hashes[order], np.array(owner, np.int64)[order], np.array(place, np.int64)[order], likely
-
-    def windows(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of windows in which two pieces of the item are in place."""
-        found = []
-        for size, (known, owner, places, likely) in self.tables.items():
-            hashes = piece_hashes(raw, size)
-            at = np.flatnonzero(likely[hashes >> np.uint64(64 - FILTER_BITS)])
-            low, high = np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], "right")
-            count = high - low
-            piece = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            found.append((owner[piece], np.repeat(at, count), places[piece]))
-        item, at, place = map(np.concatenate, zip(*found))
-        start, text = at - place, np.searchsorted(bounds, at, "right")
-        order = np.lexsort((start, text, item))
-        item, start, text, place = item[order], start[order], text[order], place[order]
-        near = np.zeros(len(item), bool)
-        gap = (item[1:] == item[:-1]) & (text[1:] == text[:-1]) & (start[1:] - start[:-1] <= self.edits[item[1:]])
-        near[1:] = gap
-        first = np.flatnonzero(~near)
-        several = np.diff(np.append(first, len(item))) > 1
-        differ = np.maximum.reduceat(place, first) > np.minimum.reduceat(place, first) if len(first) else several
-        keep = np.repeat(several & differ, np.diff(np.append(first, len(item))))
-        group = np.cumsum(~near)[keep]
-        item, start = item[keep], start[keep]
-        order = run_starts(group * np.int64(2 * len(raw)) + start)
+        edge = rb"[0-9a-z\x80-\xff]"
+        self.short = {k: re.compile(rb"(?<!%b)%b(?!%b)" % (edge, re.escape(t), edge)) for k, t in enumerate(self.texts) if len(t) < SHORTEST}
+        groups: dict[int, list[int]] = {}
+        for k, text in enumerate(self.texts):
+            if k not in self.short:
+                groups.setdefault(window_length(len(text)), []).append(k)
+        self.keys = [Keys(window, own, [self.texts[k] for k in own]) for window, own in groups.items()]
+
+    def windows(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item, start) of the places that share a key with an item, near ones once."""
+        reach, found = 2 * max(k.window for k in self.keys), []
+        for begin in range(0, len(raw), WALKED):
+            block = np.concatenate([raw[begin : begin + WALKED + reach], np.zeros(PERIOD, np.uint8)])
+            jump = [jumps(block, w) for w in range(max(k.walks for k in self.keys))]
+            parts = {size: piece_hashes(block, size) for size in {k.part for k in self.keys}}
+            for keys in self.keys:
+                for item, start in keys.candidates(block, jump, parts[keys.part], min(WALKED, len(raw) - begin)):
+                    found.append((item, start + begin))
+        item, start = map(np.concatenate, zip(*found))
+        near = item * np.int64(1 << 40) + (start + (1 << 20)) // (self.edits[item] + 1)
+        order = np.argsort(near, kind="stable")
+        order = order[run_starts(near[order])]
         return item[order], start[order]
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) of each item in each text, at one place."""
-        if not self.ids:
-            return []
         texts = [lower(t) for t in texts]
-        joined = b"\0".join([*texts, bytes(PIECE)])
-        raw = np.frombuffer(joined, np.uint8)
-        bounds = np.cumsum([len(t) + 1 for t in texts])
-        item, start = self.windows(raw, bounds)
         found = {}
-        for k in range(0, len(item), 4096):
-            some, begin = item[k : k + 4096], start[k : k + 4096]
-            lengths = np.array([len(self.texts[i]) for i in some], np.int64)
-            width = int(lengths.max())
-            a, b = np.zeros((len(some), width), np.uint8), np.zeros((len(some), width), np.uint8)
-            for r, (i, s, n) in enumerate(zip(some.tolist(), begin.tolist(), lengths.tolist())):
-                a[r, :n] = np.frombuffer(self.texts[i], np.uint8)
-                part = raw[max(s, 0) : s + n]
-                b[r, : len(part)] = part
-            # Walks of short items are too short to judge by.
-            alike = lengths < 10 * PIECE
-            for seed, (own, other) in enumerate(zip(walks(a, lengths), walks(b, lengths))):
-                alike |= share_a_key(own, other, lengths, seed)
-            for r in np.flatnonzero(alike):
-                self.compare(joined, bounds, int(some[r]), int(begin[r]), found)
+        for k, pattern in self.short.items():
+            for i, text in enumerate(texts):
+                if match := pattern.search(text):
+                    found[i, k] = 0, *match.span()
+        if self.keys:
+            joined = b"\0".join([*texts, b""])
+            bounds = np.cumsum([len(t) + 1 for t in texts])
+            for i, start in zip(*(a.tolist() for a in self.windows(np.frombuffer(joined, np.uint8)))):
+                self.compare(joined, bounds, i, start, found)
         return [(text, i, s, e, d) for (text, i), (d, s, e) in found.items()]
 
     def compare(self, joined: bytes, bounds: np.ndarray, i: int, start: int, found: dict) -> None:
@@ -165,12 +188,16 @@ class Items:
         if text == len(bounds) or (text, i) in found:
             return
         left = int(bounds[text - 1]) if text else 0
-        low, high = max(left, start - edits), min(int(bounds[text]) - 1, start + len(item) + edits)
+        low, high = max(left, start - 2 * edits), min(int(bounds[text]) - 1, start + len(item) + 2 * edits)
         exact = joined.find(item, low, high)
         if exact >= 0:
             found[text, i] = 0, exact - left, exact - left + len(item)
             return
         region = joined[low:high]
+        # Of edits + 2 pieces, two at least are intact; this rules most chance matches out.
+        width = len(item) // (edits + 2)
+        if sum(item[at : at + width] in region for at in range(0, width * (edits + 2), width)) < 2:
+            return
         distance, end = edit_distance(item, region)
         if distance <= edits:
             begin = end - edit_distance(item[::-1], region[:end][::-1])[1]
@@ -186,13 +213,19 @@ def piece_hashes(raw: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The items, ITEM_BLOCK at a time at most on average."""
+@lru_cache(maxsize=2)
+def indexed(ids: tuple[int, ...], texts: tuple[str, ...]) -> Items:
+    """The items with their keys, worked out once in each worker."""
+    return Items(ids, texts)
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, ...], tuple[str, ...]]]:
+    """Ids and texts of the items, ITEM_BLOCK at a time at most on average."""
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     blocks = max(1, -(-items.count() // ITEM_BLOCK))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield Items([r["item_id"] for r in rows], [r["text"] for r in rows])
+        yield tuple(r["item_id"] for r in rows), tuple(r["text"] for r in rows)
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -200,15 +233,17 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     holds with edits of at most a tenth of its bytes. Texts and items are
     lower-cased first; places count bytes of the lower-cased text.
 
-    Whole texts are searched; documents without an item give no row. Items under
-    twice PIECE bytes are too short to tell and are left out, as are null ones;
-    null texts hold nothing. Repeated rows are each reported. Other columns are
-    ignored.
+    Whole texts are searched; documents without an item give no row. Keys are random, so
+    an item with as many edits as allowed may be missed: hardly ever from 16 bytes on,
+    and one in ten at 10 bytes. Items under SHORTEST bytes count where they stand as
+    words of their own. Null and blank items are left out; null texts hold nothing.
+    Repeated rows are each reported. Other columns are ignored.
     """
     found = None
-    for items in item_blocks(benchmark):
+    for block in item_blocks(benchmark):
 
-        def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            items = indexed(*block)
             for batch, texts in text_chunks(batches):
                 if rows := items.find(texts):
                     ids = batch.column("doc_id").to_pylist()
@@ -221,10 +256,13 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    for items in item_blocks(benchmark):
+    """The documents that hold no benchmark item, as `find_items` finds them, unchanged.
+
+    Null and empty texts stay, repeated rows are judged alike, and all columns are kept."""
+    for block in item_blocks(benchmark):
 
-        def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            items = indexed(*block)
             for batch, texts in text_chunks(batches):
                 clean = np.ones(len(texts), bool)
                 clean[[row[0] for row in items.find(texts)]] = False

@@ -183,6 +183,31 @@ def test_short_items_are_found_with_a_tenth_of_their_bytes_edited():
     assert all(found[i, i] <= len(text) // 10 for i, text in enumerate(texts))
 
 
+def test_samples_of_walks_find_edited_items(monkeypatch):
+    # Items with as many single-byte edits as allowed, made up for this test.
+    for size in (12, 25, 50, 100, 200, 400):
+        texts = [prose(150)[k : k + size].replace(" ", "x") for k in range(60)]
+        edited = []
+        for text in texts:
+            copy = list(text)
+            for at in RNG.sample(range(size), size // 10):
+                copy[at] = RNG.choice(["", "#", copy[at] + "#"])
+            edited.append(f"{prose(9)} {''.join(copy)} {prose(9)}".encode())
+        items = decontaminate.Items([*range(60)], texts)
+        found = {(text, item) for text, item, *_ in items.find(edited)}
+        assert sum((i, i) in found for i in range(60)) >= 54
+        with monkeypatch.context() as patch:
+            sampled = decontaminate.sampled_keys
+            patch.setattr(decontaminate, "sampled_keys", lambda *a: ~sampled(*a))
+            assert not items.find(edited)
+
+
+def test_items_of_a_few_bytes_stand_as_words():
+    items = decontaminate.Items([1, 2, 3], ["a+b", "Ñu", " "])
+    found = items.find([b"is a+b right", "ñu".encode(), b"a+bc", "ñus".encode(), b"", b"xa+b"])
+    assert sorted(found) == [(0, 0, 3, 6, 0), (1, 1, 0, 3, 0)]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses, numbers and the key are made up for this test.
     rows = [(k, f"token = \"{'0a1b2c3d4e5f' * 2}{k:04x}\" word") for k in range(20)]

@@ -3,7 +3,7 @@
 Menus, notices and footers stand on many documents of one host. Every line is
 normalised and hashed, the distinct texts that hold it are counted by host, and
 lines above the limits are taken out. A document that keeps too little is
-rejected, as is one that fails the rules on its own words.
+rejected, as is one that fails the rules on its own words, before or after that.
 
 Only DataFrame functions are used. Documents with equal texts count once, so a page
 that was merely copied does not make its own lines look like a footer.
@@ -99,35 +99,55 @@ def common_lines(lines: DataFrame) -> DataFrame:
     return counts.join(texts, "host").where(F.col("n") * 100 > F.col("of") * LINE_PERCENT).select("host", "line")
 
 
+def without_common_lines(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Adds ``left``, the text without the lines in ``common`` (host, line), and
+    n_line_chars, the characters of the lines taken out."""
+    # A common line is on more than LINE_PERCENT of its host's texts, so a host has at
+    # most 100 / LINE_PERCENT times as many of them as a mean text has lines.
+    hosts = common.groupBy("host").agg(F.collect_set("line").alias("_common"))
+    lines = F.split("text", "\n")
+    line_hash = lambda x: F.when(x.rlike(WORD), F.xxhash64(normalised(x)))
+    df = texts.join(hosts, "host", "left").withColumn("_found", F.when(F.col("_common").isNotNull(), F.array_intersect("_common", F.transform(lines, line_hash))))
+    is_common = lambda x: F.coalesce(F.array_contains("_found", line_hash(x)), F.lit(False))
+    some = F.size("_found") > 0
+    gone = F.aggregate(F.filter(lines, is_common), F.lit(0).cast("long"), lambda n, x: n + F.char_length(x))
+    return df.select(
+        *texts.columns,
+        F.when(some, F.array_join(F.filter(lines, lambda x: ~is_common(x)), "\n")).otherwise(F.col("text")).alias("left"),
+        F.when(some, gone).otherwise(F.lit(0).cast("long")).alias("n_line_chars"),
+    )
+
+
+def fails(words: Column, repeated: Column) -> Column:
+    return (words < MIN_WORDS) | (repeated * 100 > words * MAX_REPEATED)
+
+
 def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
     """doc_id, the measures of `text_measures`, n_line_chars (characters in lines
-    that the host repeats), base_failed and kept, for each row.
+    that the host repeats), base_failed, kept, and the text without these lines, for
+    each row.
 
     A text fails by its own words if it has fewer than MIN_WORDS, or more than
-    MAX_REPEATED percent of them in repeated windows. Otherwise it is kept if MIN_KEPT
-    percent of its characters are left without common lines. Null texts
-    count as empty, and empty ones fail. Rows without a host share one. Rows with equal
-    host and text get equal results, whatever their doc_id; other columns are ignored.
+    MAX_REPEATED percent of them in repeated windows. Otherwise common lines are taken
+    out, and it is kept if MIN_KEPT percent of its characters are left and what is left
+    passes the same rules. Null texts count as empty, and empty ones fail. Rows without
+    a host share one. Rows with equal host and text get equal results, whatever their
+    doc_id; other columns are ignored.
     """
     folder = new_workspace(documents.sparkSession, "line-quality")
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     line_rows(texts).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    common_lines(lines).write.parquet(f"{folder}/common")
-    # Written tables have no partitioning of their own, so Spark can split the rows of
-    # a common line, or of a text with many copies, over several tasks of a join.
-    common = spark.read.parquet(f"{folder}/common")
-    gone = lines.join(common, ["host", "line"], "left_semi").groupBy("host", "text").agg(F.sum("n_chars").alias("n_line_chars"))
-    gone.write.parquet(f"{folder}/gone")
-    gone = spark.read.parquet(f"{folder}/gone").withColumnRenamed("text", "fingerprint")
-
-    measured = text_measures(texts.withColumns({"fingerprint": fingerprint(F.col("text")), "n_chars": F.char_length("text").cast("long")}))
-    judged = measured.join(gone, ["host", "fingerprint"], "left").withColumn("n_line_chars", F.coalesce("n_line_chars", F.lit(0).cast("long")))
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > words * MAX_REPEATED)
+    common_lines(spark.read.parquet(f"{folder}/lines")).write.parquet(f"{folder}/common")
+    cleaned = without_common_lines(texts, spark.read.parquet(f"{folder}/common")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+    # Texts that lost no line are measured once.
+    lost = F.col("n_line_chars") > 0
+    rest = text_measures(cleaned.withColumns({"whole": F.col("text"), "text": F.when(lost, F.col("left")).otherwise(F.lit(""))}))
+    rest = rest.select("doc_id", "left", "n_line_chars", "n_chars", F.col("whole").alias("text"), (lost & fails(F.col("n_words"), F.col("n_repeat_words"))).alias("rest_fails"))
+    failed = fails(F.col("n_words"), F.col("n_repeat_words"))
     full = (F.col("n_chars") - F.col("n_line_chars")) * 100 >= F.col("n_chars") * MIN_KEPT
-    return judged.select(
+    return text_measures(rest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_line_chars",
-        failed.alias("base_failed"), (~failed & full).alias("kept"),
+        failed.alias("base_failed"), (~failed & full & ~F.col("rest_fails")).alias("kept"), F.col("left").alias("text"),
     )

@@ -97,5 +97,7 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures of each document's words and lines, and whether it is kept."""
-    return judge_quality(documents(spark, tables_dir))
+    """Measures of each document's words and lines, whether it is kept, and the hash of
+    its text without the lines that its source repeats."""
+    judged = judge_quality(documents(spark, tables_dir))
+    return judged.withColumn("left_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")

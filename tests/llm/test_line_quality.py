@@ -47,3 +47,17 @@ def test_measures_and_verdicts(spark):
 
 def test_no_documents(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_common_lines_are_taken_out_before_the_verdict(spark):
+    # Made-up words without digits, which all count as the same number in a line.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = lambda start, n: " ".join(f"w{i}".translate(letters) for i in range(start, start + n))
+    menu = "home news about us"
+    rows = [(i, f"{words(100 * i, 20)}\n\n{menu}\n{words(100 * i + 50, 3)}", "a", "", "") for i in range(20)]
+    # Long enough only with the menu, and the same text where nobody repeats it.
+    short = f"{menu}\n{words(9000, 8)}"
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame([*rows, (50, short, "a", "", ""), (51, short, "b", "", "")], SCHEMA)).collect()}
+    assert all(found[i].text == t.replace(f"{menu}\n", "") and found[i].kept for i, t, *_ in rows)
+    assert (found[50].text, found[50].base_failed, found[50].kept) == (words(9000, 8), False, False)
+    assert (found[51].text, found[51].kept) == (short, True)

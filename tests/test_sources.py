@@ -77,3 +77,14 @@ def test_a_missing_page_fails_the_read(spark, scratch):
     pages = spark.read.format("jobflow_pages").option("url", scratch).option("fetcher", "files").load()
     with pytest.raises(Exception, match="page 2 failed 5 tries"):
         pages.collect()
+
+
+def test_remote_pages_come_in_small_batches(scratch):
+    for page in range(1, 13):
+        os.makedirs(f"{scratch}/current_page={page}")
+        with open(f"{scratch}/current_page={page}/part", "w") as f:
+            json.dump({"meta": {"total_pages": 12}, "data": ["x" * 1_000_000]}, f)
+    reader = remote.PagesReader({"url": scratch, "fetcher": "files"})
+    batches = list(reader.read(remote.PageRange(1, 12)))
+    assert [p for b in batches for p in b.column("page").to_pylist()] == list(range(1, 13))
+    assert max(b.nbytes for b in batches) < 6_000_000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.json_text import has_list, json_document, json_field
 from jobflow.functions.timestamps import relabel_from, with_iso
-from jobflow.session import shared_dir
+from jobflow.session import shared_dir, stored
 
 MAX_TRIES = 5
 BLOCK = 10_000
@@ -134,7 +134,8 @@ def crawl_records(fetches: DataFrame, taken: DataFrame | None = None) -> DataFra
     """Every record of every taken page, possibly repeated when the fetch
     was landed twice (same fetch_id and position).  Only taken bodies are
     parsed into records; acceptance was decided on small rows."""
-    taken = taken if taken is not None else taken_fetches(fetches)
+    # Stored, the few columns of ``taken`` are known to be small, and the bodies need no shuffle.
+    taken = stored(taken if taken is not None else taken_fetches(fetches), "taken")
     recs = page_records(fetches.select("fetch_id", "body").join(taken, "fetch_id"))
     return recs.select(
         "execution_id", F.col("page").cast("int"), F.col("position").cast("int"), "fetch_id", "id", "record",

@@ -150,3 +150,21 @@ def test_payloads_are_judged_as_whole_texts(spark):
     for payload, reason in cases:
         found = bronze_payload_check(spark.createDataFrame([(uid(1), payload, None, None, "1", 1)], schemas.BRONZE)).collect()
         assert [r["reason"] for r in found] == ([reason] if reason else []), payload
+
+
+def test_landed_pages_are_compressed(spark, scratch):
+    from jobflow.plans.layers import land_pages
+
+    rows = [(uid(n), uid(1), "North", n, "PERSON", "COMPLETED", T0, T0) for n in range(250)]
+    store = TableStore(spark, scratch)
+    landed = land_pages(store, spark.createDataFrame(rows, schemas.SOURCE), "1")
+    assert sorted(r["page"] for r in landed.select("page").collect()) == [1, 2, 3]
+    assert C.crawl_pages(landed).count() == 250
+    assert all(f.endswith(".gz") for f in landed.inputFiles())
+
+
+def test_bodies_of_taken_pages_are_not_shuffled(spark, scratch):
+    rows = [fetch(n, "1", n, 1, 200, body(n, 3, recs(n))) for n in (1, 2, 3)]
+    spark.createDataFrame(rows, schemas.PAGE_FETCHES).write.parquet(f"{scratch}/fetches")
+    plan = C.crawl_records(spark.read.parquet(f"{scratch}/fetches"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -135,7 +135,10 @@ def crawl_records(fetches: DataFrame, taken: DataFrame | None = None) -> DataFra
     was landed twice (same fetch_id and position).  Only taken bodies are
     parsed into records; acceptance was decided on small rows."""
     # Stored, the few columns of ``taken`` are known to be small, and the bodies need no shuffle.
-    taken = stored(taken if taken is not None else taken_fetches(fetches), "taken")
+    return _records_of(fetches, stored(taken if taken is not None else taken_fetches(fetches), "taken"))
+
+
+def _records_of(fetches: DataFrame, taken: DataFrame) -> DataFrame:
     recs = page_records(fetches.select("fetch_id", "body").join(taken, "fetch_id"))
     return recs.select(
         "execution_id", F.col("page").cast("int"), F.col("position").cast("int"), "fetch_id", "id", "record",
@@ -160,6 +163,25 @@ def latest_per_id(records: DataFrame) -> DataFrame:
     return w.select("id", "w.*")
 
 
+def latest_records(fetches: DataFrame) -> DataFrame:
+    """The last arrival of every id on the taken pages (see ``latest_per_id``).
+
+    A single crawl serves nearly every id once.  There only hashes of the ids are
+    shuffled, to find those that came again; all other records stay where they were
+    read.  Ids that share a hash are looked at together, and kept apart there."""
+    taken = stored(taken_fetches(fetches), "taken")
+    records = _records_of(fetches, taken)
+    if taken.select("execution_id").distinct().count() > 1:
+        return latest_per_id(records)
+    records = records.where(F.col("id").isNotNull())
+    hashed = records.withColumn("_h", F.xxhash64("id"))
+    again = stored(hashed.groupBy("_h").count().where("count > 1").select("_h"), "repeated")
+    if again.isEmpty():
+        return records
+    once, more = (hashed.join(again, "_h", how).drop("_h") for how in ("left_anti", "left_semi"))
+    return once.unionByName(latest_per_id(more))
+
+
 def fetch_attempt_summary(fetches: DataFrame) -> DataFrame:
     parsed = parse_fetches(unique_fetches(fetches))
     st = F.col("http_status")

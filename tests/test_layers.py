@@ -168,3 +168,25 @@ def test_bodies_of_taken_pages_are_not_shuffled(spark, scratch):
     spark.createDataFrame(rows, schemas.PAGE_FETCHES).write.parquet(f"{scratch}/fetches")
     plan = C.crawl_records(spark.read.parquet(f"{scratch}/fetches"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_single_crawl_moves_only_records_that_came_again(spark, scratch):
+    def landed(name, *pages):
+        spark.createDataFrame([fetch(n, "1", n, 1, 200, body(n, len(pages), rs)) for n, rs in enumerate(pages, 1)], schemas.PAGE_FETCHES).write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    once = C.latest_records(landed("once", recs(1, 2), recs(3)))
+    assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["id"] for r in once.collect()) == [uid(1), uid(2), uid(3)]
+    again = landed("again", recs(1, 2), recs(2, status="FAILED"), recs(3))
+    found = C.latest_records(again.unionByName(again.where("page = 3"))).collect()
+    assert sorted((r["id"], r["fetch_id"]) for r in found) == [(uid(1), 1), (uid(2), 2), (uid(3), 3)]
+
+
+def test_a_first_load_is_not_joined_with_the_empty_table(spark, scratch):
+    from jobflow.operators.merge import merge_by_key, replace_by_key
+
+    none, new = TableStore(spark, scratch).read("bronze", schemas.BRONZE), spark.createDataFrame([(uid(1), "{}", T0, T0, "1", 1)], schemas.BRONZE)
+    for loaded in (merge_by_key(none, new, "id", preserve=("dw_ingested_at",)), replace_by_key(none, new, "id")):
+        assert "Join" not in loaded._jdf.queryExecution().optimizedPlan().toString()
+        assert loaded.collect() == new.collect()

@@ -68,6 +68,8 @@ def restored(store: TableStore, name: str, schema: T.StructType, ids: DataFrame,
 def apply_fetches(store: TableStore, batch: DataFrame, now: str, with_gold: bool = True) -> DataFrame:
     """Bring bronze and gold up to date with newly landed fetches, in whatever order
     they land, and return the ids of the jobs looked at."""
+    # One landed file may hold a whole crawl, and one task would parse it all.
+    batch = batch.repartition("fetch_id")
     landed = attempt_outcomes(batch)
     store.append(ATTEMPTS, landed.select(ATTEMPT_SCHEMA.names), "execution_id")
     good = batch.join(landed.where("ok").select("fetch_id").distinct(), "fetch_id", "left_semi")

source_to_gold: let the JVM compile the typing of gold rows

Symptom: Typing bronze records as gold rows was the costliest stage of source_to_gold, several times the cost of parsing their payloads.
Evidence: The generated method had 11,396 bytes, and the JVM only interprets methods over 8,000. The digits of each time's offset were extracted up to four times a row, and each time was checked and shifted twice.
Fix: The digits are a column of their own, computed once. Each time is checked and shifted once, and its milliseconds are added after that. The method now has 7,704 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2301 -> 1640 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.31 GB, longest task 58 -> 30 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 10286 -> 7394 s, shuffle 18.26 -> 18.25 GB, spill 0.00 -> 0.00 GB, read 36.56 -> 32.20 GB, longest task 78 -> 47 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1934 -> 1768 s, shuffle 2.93 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.14 GB, longest task 55 -> 36 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -31,32 +31,35 @@ def iso_split(c: Column) -> Column:
     return F.split(F.regexp_replace(c, ISO_PATTERN, "$1$4|$2$5|$3$6|$7|$8|$9|$10|$11|ok"), r"\|")
 
 
-def iso_from_split(parts: Column, text: Column) -> Column:
+def offset_digits(parts: Column) -> Column:
+    """The digits of the offset among ``iso_split`` parts; empty for none or Z."""
+    return F.regexp_replace(F.get(parts, F.lit(7)), r"[^0-9]", "")
+
+
+def iso_from_split(parts: Column, digits: Column, text: Column) -> Column:
     """The parsed struct from ``iso_split`` parts: ``wall_seconds``
     (TIMESTAMP_NTZ of the wall time cut to seconds, null when invalid),
     ``micros`` (the fraction, to microseconds) and ``offset_minutes`` (0 for
-    none or Z).  ``parts`` should be a column of its own (see ``with_iso``):
-    an expression repeated inside conditional branches is evaluated once per
-    use."""
+    none or Z).  ``parts`` and ``digits`` should be columns of their own (see
+    ``with_iso``): an expression repeated inside conditional branches is
+    evaluated once per use."""
 
     def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i))
+        return F.get(parts, F.lit(i - 1))
 
     def num(i: int) -> Column:
         return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
 
+    def two_digits(at: int) -> Column:
+        # With a 0 in front, missing digits are no failed cast.
+        return F.coalesce(F.concat(F.lit("0"), F.substring(digits, at, 2)).cast("int"), F.lit(0))
+
     ok = text.isNotNull() & (F.size(parts) == 9) & (part(9) == F.lit("ok"))
     sec = num(6)
     wall = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), sec.cast("decimal(8,6)"))
-    frac = part(7)
-    micros = F.coalesce(F.rpad(F.substring(F.nullif(frac, F.lit("")), 1, 6), 6, "0").cast("int"), F.lit(0))
-    off = part(8)
-    digits = F.regexp_replace(off, r"[^0-9]", "")
-    sign = F.when(F.startswith(off, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
-    # A failed cast costs more than the rest of the parsing, so empty text is never cast.
-    hours = F.coalesce(F.nullif(F.substring(digits, 1, 2), F.lit("")).try_cast("int"), F.lit(0))
-    mins = F.coalesce(F.nullif(F.substring(digits, 3, 2), F.lit("")).try_cast("int"), F.lit(0))
-    off_min = (hours * 60 + mins) * sign
+    micros = F.coalesce(F.rpad(F.substring(part(7), 1, 6), 6, "0").cast("int"), F.lit(0))
+    sign = F.when(F.startswith(part(8), F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
+    off_min = (two_digits(1) * 60 + two_digits(3)) * sign
     # Second 60 is rejected, as strict ISO readers do.
     wall = F.when(ok & (sec < 60), wall)
     return F.struct(
@@ -68,16 +71,17 @@ def iso_from_split(parts: Column, text: Column) -> Column:
 
 def with_iso(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add column ``name`` holding the parsed struct of ISO ``text``, with
-    the regex work staged in a column of its own so it runs once per row."""
-    return df.withColumn(f"{name}_parts", iso_split(text)).withColumn(
-        name, iso_from_split(F.col(f"{name}_parts"), text)
-    ).drop(f"{name}_parts")
+    the regex work staged in columns of its own so it runs once per row."""
+    parts, digits = f"{name}_parts", f"{name}_digits"
+    df = df.withColumn(parts, iso_split(text)).withColumn(digits, offset_digits(F.col(parts)))
+    return df.withColumn(name, iso_from_split(F.col(parts), F.col(digits), text)).drop(parts, digits)
 
 
 def iso_struct(c: Column) -> Column:
     """Parsed struct of ISO text as one expression (for a single use; inside
     a DataFrame prefer ``with_iso``)."""
-    return iso_from_split(iso_split(c), c)
+    parts = iso_split(c)
+    return iso_from_split(parts, offset_digits(parts), c)
 
 
 def relabel_from(parts: Column) -> Column:
@@ -85,19 +89,23 @@ def relabel_from(parts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", parts["micros"], parts["wall_seconds"])
 
 
-def instant_ms_from(parts: Column) -> Column:
-    """UTC instant of parsed ISO text at millisecond precision."""
-    millis = (parts["micros"] / 1000).cast("int")
-    wall = F.timestamp_add("MILLISECOND", millis, parts["wall_seconds"])
-    return F.timestamp_add("MINUTE", -parts["offset_minutes"], wall)
-
-
 def instant_seconds_from(parts: Column) -> Column:
     """UTC instant of parsed ISO text cut to whole seconds (offsets are whole
     minutes, so cutting before or after the shift is the same)."""
     return F.timestamp_add("MINUTE", -parts["offset_minutes"], parts["wall_seconds"])
 
 
+def add_millis(seconds: Column, parts: Column) -> Column:
+    """A time in whole seconds with the fraction of its parsed ISO text, at
+    millisecond precision."""
+    return F.timestamp_add("MILLISECOND", F.coalesce((parts["micros"] / 1000).cast("int"), F.lit(0)), seconds)
+
+
+def instant_ms_from(parts: Column) -> Column:
+    """UTC instant of parsed ISO text at millisecond precision."""
+    return add_millis(instant_seconds_from(parts), parts)
+
+
 def relabel_wall_time(c: Column) -> Column:
     """ISO text to TIMESTAMP_NTZ keeping its wall time: any offset is dropped,
     not applied; a bare date is midnight; the fraction is kept to

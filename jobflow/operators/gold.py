@@ -32,16 +32,14 @@ def parse_bronze(bronze: DataFrame, failfast: bool = False) -> DataFrame:
     return bronze.withColumn("_p", p).select("*", F.col("_p.data").alias("data")).drop("_p")
 
 
-def _checked_time(text: Column, parts: Column, what: str, key: Column) -> tuple[Column, Column]:
-    """(instant at ms precision, instant cut to seconds) of ISO text; null text
-    is the epoch; present but unparsable text fails the job."""
+def _checked_time(text: Column, parts: Column, what: str, key: Column) -> Column:
+    """Instant of ISO text, cut to seconds; null text is the epoch; present but
+    unparsable text fails the job."""
     bad = text.isNotNull() & parts["wall_seconds"].isNull()
     err = F.raise_error(
         F.concat(F.lit(f"unparsable {what} in bronze payload of id "), F.coalesce(key, F.lit("null")), F.lit(": "), text)
     )
-    ms = F.when(text.isNull(), epoch()).when(bad, err).otherwise(TS.instant_ms_from(parts))
-    secs = F.when(text.isNull(), epoch()).when(bad, err).otherwise(TS.instant_seconds_from(parts))
-    return ms, secs
+    return F.when(text.isNull(), epoch()).when(bad, err).otherwise(TS.instant_seconds_from(parts))
 
 
 def to_gold(bronze: DataFrame, now: str, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -64,18 +62,17 @@ def to_gold(bronze: DataFrame, now: str, strict: bool = False, keep: tuple[str,
         )
     df = TS.with_iso(df, "_ca", d["created_at"])
     df = TS.with_iso(df, "_ua", d["updated_at"])
-    created_ms, created_s = _checked_time(d["created_at"], F.col("_ca"), "created_at", key)
-    updated_ms, updated_s = _checked_time(d["updated_at"], F.col("_ua"), "updated_at", key)
+    created = _checked_time(d["created_at"], F.col("_ca"), "created_at", key)
+    updated = _checked_time(d["updated_at"], F.col("_ua"), "updated_at", key)
     # Stage the times, count and duration as columns: each is then computed
     # once per row, also where a conditional branch uses it again.
     df = df.select(
         "*",
-        created_ms.alias("_cms"), created_s.alias("_cs"), updated_ms.alias("_ums"), updated_s.alias("_us"),
+        created.alias("_cs"), updated.alias("_us"),
         d["total_contacts"].try_cast("int").alias("_n"),
     )
-    df = df.withColumn(
-        "_dur", F.timestamp_diff("MILLISECOND", F.col("_cms"), F.col("_ums")).cast("double") / F.lit(60000.0)
-    )
+    created_ms, updated_ms = TS.add_millis(F.col("_cs"), F.col("_ca")), TS.add_millis(F.col("_us"), F.col("_ua"))
+    df = df.withColumn("_dur", F.timestamp_diff("MILLISECOND", created_ms, updated_ms).cast("double") / F.lit(60000.0))
     total, duration = F.col("_n"), F.col("_dur")
     created_s, updated_s = F.col("_cs"), F.col("_us")
     status = d["status"]

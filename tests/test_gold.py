@@ -1,7 +1,9 @@
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from jobflow import schemas
 from jobflow.operators.gold import to_gold
@@ -132,3 +134,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, edge_bronze):
         assert run() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_times_with_and_without_offset_and_fraction(spark):
+    from jobflow.functions.timestamps import instant_ms_from, with_iso
+
+    cases = {
+        "2024-03-01T10:30:00Z": "2024-03-01 10:30:00", "20240301 10:30": "2024-03-01 10:30:00", "2024-03-01": "2024-03-01 00:00:00",
+        "2024-03-01T10:30:00.0009-0330": "2024-03-01 14:00:00", "2024-03-01T10:30:00,25+03": "2024-03-01 07:30:00.25",
+        "2024-03-01T10:30:00-00:30": "2024-03-01 11:00:00", "2024-03-01T10:30:60Z": None, "2024-02-30": None, "+03": None, "": None, None: None,
+    }
+    found = with_iso(spark.createDataFrame([(x,) for x in cases], "t string"), "p", F.col("t"))
+    assert {r[0]: r[1] for r in found.select("t", instant_ms_from(F.col("p")).cast("string")).collect()} == cases
+
+
+def test_typing_is_small_enough_for_the_jvm_to_compile(spark, scratch, edge_bronze, capsys):
+    edge_bronze.write.parquet(f"{scratch}/bronze")
+    to_gold(spark.read.parquet(f"{scratch}/bronze"), "2024-04-01 00:00:00", strict=True).explain("codegen")
+    # The JVM interprets methods of more than 8000 bytes, which takes twice the time.
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -47,17 +47,30 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def attempt_outcomes(fetches: DataFrame) -> DataFrame:
+def _id_hashes(document: Column) -> Column:
+    """A hash for each record of a page: of its id, or null if that is no text."""
+    def hashed(record: Column) -> Column:
+        text = F.schema_of_variant(F.try_variant_get(record, "$.id", "variant")) == "STRING"
+        return F.when(text, F.xxhash64(F.try_variant_get(record, "$.id", "string")))
+
+    return F.transform(json_field(document, ".data", "array<variant>"), hashed)
+
+
+def attempt_outcomes(fetches: DataFrame, ids: bool = False) -> DataFrame:
     """One small row per landed attempt: run, page, attempt, fetch_id,
     status, ``ok`` and the meta's ``total_pages``.  Bodies are parsed once
     here and dropped; the result is checkpointed to the shared folder, because
     the acceptance and stop rules read it several times and it is about one
-    hundredth of the landed bytes."""
+    hundredth of the landed bytes.  With ``ids``, it also has ``id_hashes`` (see
+    ``_id_hashes``), and is stored in columns, so that the rules do not read these."""
     df = fetches.select("fetch_id", "execution_id", "page", "attempt", "http_status", json_document(F.col("body")).alias("_d"))
     out = df.select(
         "fetch_id", "execution_id", "page", "attempt", "http_status",
         is_page(F.col("http_status"), F.col("_d")).alias("ok"), json_field(F.col("_d"), ".meta.total_pages", "bigint").alias("total_pages"),
+        *([_id_hashes(F.col("_d")).alias("id_hashes")] if ids else []),
     )
+    if ids:
+        return stored(out, "attempts")
     shared_dir(fetches.sparkSession)
     return out.checkpoint(eager=True)
 
@@ -168,16 +181,22 @@ def latest_records(fetches: DataFrame) -> DataFrame:
 
     A single crawl serves nearly every id once.  There only hashes of the ids are
     shuffled, to find those that came again; all other records stay where they were
-    read.  Ids that share a hash are looked at together, and kept apart there."""
-    taken = stored(taken_fetches(fetches), "taken")
+    read.  Ids that share a hash are looked at together, and kept apart there.  The
+    hashes come from the pass that judges the pages, so bodies are not read for them."""
+    attempts = attempt_outcomes(fetches, ids=True)
+    taken = stored(taken_fetches(fetches, accepted_pages(attempts)), "taken")
     records = _records_of(fetches, taken)
     if taken.select("execution_id").distinct().count() > 1:
         return latest_per_id(records)
     records = records.where(F.col("id").isNotNull())
-    hashed = records.withColumn("_h", F.xxhash64("id"))
-    again = stored(hashed.groupBy("_h").count().where("count > 1").select("_h"), "repeated")
+    served = attempts.join(taken.select("fetch_id"), "fetch_id").select(F.explode("id_hashes").alias("_h"))
+    again = stored(served.groupBy("_h").count().where("count > 1 or _h is null").select("_h"), "repeated")
     if again.isEmpty():
         return records
+    # The text of an id that is, say, a number can be the same as that of another id.
+    if not again.where("_h is null").isEmpty():
+        return latest_per_id(records)
+    hashed = records.withColumn("_h", F.xxhash64("id"))
     once, more = (hashed.join(again, "_h", how).drop("_h") for how in ("left_anti", "left_semi"))
     return once.unionByName(latest_per_id(more))
 

@@ -183,6 +183,30 @@ def test_a_single_crawl_moves_only_records_that_came_again(spark, scratch):
     assert sorted((r["id"], r["fetch_id"]) for r in found) == [(uid(1), 1), (uid(2), 2), (uid(3), 3)]
 
 
+def test_repeated_ids_are_found_without_reading_the_bodies_again(spark):
+    from pyspark.sql import functions as F
+
+    pages = spark.createDataFrame([fetch(n, "1", n, 1, 200, body(n, 3, recs(n))) for n in (1, 2, 3)], schemas.PAGE_FETCHES)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    records = C.latest_records(pages.withColumn("body", F.udf(counted)("body")))
+    assert read.value == 3
+    assert records.count() == 3
+
+
+def test_ids_of_any_kind_are_compared_as_text(spark):
+    # Made-up records: the same id as text, as a number and in a record that is itself a text.
+    pages = [[{"id": "1.0"}, {"id": "b"}], [{"id": 1.0}, {"id": None}, {}, 7], ['{"id": "1.0"}'], []]
+    for last in (1, 2, 3, 4):
+        landed = [fetch(n, "1", n, 1, 200, body(n, last, rs)) for n, rs in enumerate(pages[:last], 1)]
+        found = C.latest_records(spark.createDataFrame(landed, schemas.PAGE_FETCHES)).collect()
+        assert sorted((r["id"], r["fetch_id"]) for r in found) == [("1.0", min(last, 3)), ("b", 1)]
+
+
 def test_a_first_load_is_not_joined_with_the_empty_table(spark, scratch):
     from jobflow.operators.merge import merge_by_key, replace_by_key
 

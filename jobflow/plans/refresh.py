run_full_cycle: count gold rows as they are written

Symptom: After writing gold, run_full_cycle opened all its files again to record the number of rows.
Evidence: The last scan before the result covered every gold row, only to count them.
Fix: The write counts its rows, and the commit keeps the number. A table without one, such as one changed by key, is still counted from its files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2795 -> 1759 s, shuffle 6.53 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 7.21 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 12080 -> 8632 s, shuffle 39.12 -> 39.12 GB, spill 0.00 -> 0.00 GB, read 48.54 -> 43.93 GB, longest task 67 -> 43 s, peak JVM execution memory of a task 537 -> 595 MB; with hot keys, at 1 GB of input CPU 2381 -> 1928 s, shuffle 6.33 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 6.98 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -100,7 +100,7 @@ def refresh(
     b = bronze if bronze is not None else store.read(BRONZE, schemas.BRONZE)
     g = gold if gold is not None else store.read(GOLD, schemas.GOLD)
     new = replace_by_key(g, to_gold(b, now, strict=True), "id_enriquecimento")
-    path = store.write(GOLD, new, sort_within=["id_workspace", "id_enriquecimento"])
+    path = store.write(GOLD, new, sort_within=["id_workspace", "id_enriquecimento"], counted=True)
     return store.read(GOLD, schemas.GOLD), path
 
 
@@ -140,8 +140,7 @@ def recorded_run(store: TableStore, execution_id: str | None = None) -> Iterator
     try:
         with store.change():
             yield pid, log
-            # A count of written Parquet files reads only their footers.
-            n = store.read(GOLD, schemas.GOLD).count() if store.exists(GOLD) else None
+            n = store.count(GOLD, schemas.GOLD) if store.exists(GOLD) else None
     except Exception:
         log.record(pid, "pipeline", RUN_FAILED)
         raise
